@@ -101,3 +101,72 @@ def gold_dim_customer(customer_history: DataFrame) -> DataFrame:
 def current_versions(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.where("is_current").select(
         "customer_id", *S.CUSTOMER_TRACKED, "signup_date", "effective_from")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed tables, as_of 2026-01-01.
+
+_STAR_INPUTS_SQL = f"""
+so AS ({S.SILVER_ORDERS_SQL}),
+sc AS ({S.SILVER_CUSTOMERS_SQL}),
+sp AS ({S.SILVER_PRODUCTS_SQL}),
+valid_orders AS (SELECT * FROM so WHERE quarantine_reason = ''),
+known_customers AS (SELECT DISTINCT customer_id FROM sc
+                    WHERE quarantine_reason = '' AND customer_id IS NOT NULL),
+known_products AS (SELECT DISTINCT product_id FROM sp
+                   WHERE quarantine_reason = '' AND product_id IS NOT NULL)
+"""
+
+GOLD_FACT_ORDERS_SQL = f"""
+WITH {_STAR_INPUTS_SQL}
+SELECT order_id, customer_id, product_id,
+       CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) AS INTEGER)
+         AS date_sk,
+       quantity, unit_price, total_amount, status, 'adhoc' AS run_id
+FROM valid_orders
+WHERE customer_id IN (SELECT customer_id FROM known_customers)
+  AND product_id IN (SELECT product_id FROM known_products)
+"""
+
+ORPHAN_ORDER_REPORT_SQL = f"""
+WITH {_STAR_INPUTS_SQL}
+SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, status,
+       total_amount, 'customer_not_found_in_dimension' AS reason
+FROM valid_orders WHERE customer_id NOT IN (SELECT customer_id FROM known_customers)
+UNION ALL
+SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, status,
+       total_amount, 'product_not_found_in_dimension' AS reason
+FROM valid_orders WHERE product_id NOT IN (SELECT product_id FROM known_products)
+"""
+
+GOLD_DIM_DATE_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL}),
+bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM so
+           WHERE quarantine_reason = ''),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date
+         FROM bounds WHERE lo IS NOT NULL)
+SELECT full_date,
+       CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER)
+         AS date_sk,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(weekofyear(full_date) AS INTEGER) AS week,
+       CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week
+FROM days
+"""
+
+GOLD_DIM_PRODUCT_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY product_id, landed_at
+        ORDER BY source_file DESC, {S.PRODUCT_TIEBREAK_SQL}) AS rn
+    FROM product_feed WHERE product_id IS NOT NULL)
+  WHERE rn = 1),
+states AS (WITH {S.PRODUCT_TAGS_SQL}),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC) AS rn2
+  FROM states WHERE quarantine_reason = '')
+SELECT product_id, name, category, unit_cost, supplier_id, updated_at
+FROM latest WHERE rn2 = 1
+"""

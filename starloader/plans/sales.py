@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloader.functions.calendar import week_start
 from starloader.operators.ranking import global_row_number, ntile_from_rank
+from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.plans.star import Star
 
@@ -325,3 +326,50 @@ def revenue_by_tier_at_order_time(spark: SparkSession, tables_dir: str,
     return chosen.groupBy(F.year("order_date").alias("year"),
                           F.month("order_date").alias("month"), "tier").agg(
         F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed tables, as_of 2026-01-01.
+
+_FACTS_SQL = f"facts AS ({G.GOLD_FACT_ORDERS_SQL}), dim_date AS ({G.GOLD_DIM_DATE_SQL})"
+
+DAILY_REVENUE_SQL = f"""
+WITH {_FACTS_SQL}
+SELECT d.full_date, d.date_sk, d.day_of_week, count(*) AS orders,
+       CAST(sum(f.total_amount) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units
+FROM facts f JOIN dim_date d ON f.date_sk = d.date_sk
+GROUP BY d.full_date, d.date_sk, d.day_of_week
+"""
+
+ROLLING_7DAY_REVENUE_SQL = f"""
+WITH {_FACTS_SQL},
+per_day AS (SELECT date_sk, sum(total_amount) AS r FROM facts GROUP BY date_sk),
+days AS (SELECT d.full_date, CAST(coalesce(p.r, 0) AS DECIMAL(38,2)) AS revenue
+         FROM dim_date d LEFT JOIN per_day p ON d.date_sk = p.date_sk)
+SELECT full_date, revenue,
+       CAST(sum(revenue) OVER (ORDER BY full_date
+            RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DECIMAL(38,2))
+         AS revenue_7d
+FROM days
+"""
+
+DISCOUNT_CODE_USAGE_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL})
+SELECT upper(trim(discount_code)) AS code, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
+       min(order_date) AS first_date, max(order_date) AS last_date
+FROM so WHERE quarantine_reason = '' AND discount_code IS NOT NULL
+GROUP BY 1
+"""
+
+REFUND_RATE_BY_PRODUCT_SQL = f"""
+WITH {_FACTS_SQL}
+SELECT product_id, count(*) AS orders, count(*) FILTER (WHERE status = 'refunded') AS refunded,
+       CAST(count(*) FILTER (WHERE status = 'refunded') AS DOUBLE) / count(*) AS refund_rate,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE status = 'refunded'), 0)
+            AS DECIMAL(38,2)) AS refunded_amount
+FROM facts GROUP BY product_id HAVING count(*) >= 20
+"""
+
+

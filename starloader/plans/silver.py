@@ -185,3 +185,133 @@ def silver_products(product_history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
 
 def valid(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("quarantine_reason") == "").drop("quarantine_reason")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed tables, stating what each
+# silver job returns; the tests compare the Spark jobs with it.
+
+LATEST_ORDER_ROWS_SQL = """
+SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, status,
+       discount_code, source_file, file_line, landed_at
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY order_id,
+        CASE WHEN order_id IS NULL THEN struct_pack(customer_id, product_id, order_date,
+             quantity, unit_price, status, discount_code) END
+      ORDER BY landed_at DESC, source_file DESC, file_line DESC) AS rn
+  FROM order_feed)
+WHERE rn = 1
+"""
+
+SILVER_ORDERS_SQL = f"""
+WITH kept AS ({LATEST_ORDER_ROWS_SQL}),
+parsed AS (
+  SELECT order_id, customer_id, product_id,
+         order_date AS raw_date, quantity AS raw_qty, unit_price AS raw_price,
+         CASE WHEN regexp_full_match(trim(order_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END AS d,
+         CASE WHEN regexp_full_match(trim(quantity), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(quantity) AS INTEGER) END AS q,
+         CASE WHEN regexp_full_match(trim(unit_price), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(unit_price) AS DECIMAL(18,4)) END AS p,
+         status, discount_code, source_file, landed_at
+  FROM kept)
+SELECT order_id, customer_id, product_id, d AS order_date, q AS quantity, p AS unit_price,
+       status, discount_code, source_file, landed_at,
+       CAST(round(CAST(q AS DECIMAL(10,0)) * p, 2) AS DECIMAL(18,2)) AS total_amount,
+       concat_ws('; ',
+         CASE WHEN order_id IS NULL THEN 'missing_order_id' END,
+         CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+         CASE WHEN product_id IS NULL THEN 'missing_product_id' END,
+         CASE WHEN raw_date IS NULL THEN 'missing_order_date' END,
+         CASE WHEN raw_date IS NOT NULL AND d IS NULL THEN 'malformed_order_date' END,
+         CASE WHEN d > DATE '2026-01-01' THEN 'future_order_date' END,
+         CASE WHEN raw_qty IS NOT NULL AND q IS NULL THEN 'malformed_quantity' END,
+         CASE WHEN q <= 0 THEN 'invalid_quantity' END,
+         CASE WHEN raw_price IS NOT NULL AND p IS NULL THEN 'malformed_unit_price' END,
+         CASE WHEN p < 0 THEN 'negative_unit_price' END,
+         CASE WHEN status NOT IN ('pending', 'shipped', 'delivered', 'refunded')
+              THEN 'invalid_status' END) AS quarantine_reason
+FROM parsed
+"""
+
+SILVER_CUSTOMERS_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id,
+          CASE WHEN customer_id IS NULL THEN struct_pack(first_name, last_name, email, address,
+               signup_date, tier, phone) END
+        ORDER BY landed_at DESC, source_file DESC, record_no DESC) AS rn
+    FROM customer_feed)
+  WHERE rn = 1),
+parsed AS (
+  SELECT customer_id, first_name, last_name, email, address.city AS city,
+         address.country AS country, signup_date AS raw_signup,
+         CASE WHEN regexp_full_match(trim(signup_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(trim(signup_date), '%Y-%m-%d') AS DATE) END AS signup,
+         tier, landed_at
+  FROM kept)
+SELECT customer_id, first_name, last_name, email, city, country, signup AS signup_date, tier,
+       landed_at,
+       concat_ws('; ',
+         CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+         CASE WHEN first_name IS NULL THEN 'missing_first_name' END,
+         CASE WHEN last_name IS NULL THEN 'missing_last_name' END,
+         CASE WHEN city IS NULL THEN 'missing_city' END,
+         CASE WHEN country IS NULL THEN 'missing_country' END,
+         CASE WHEN tier NOT IN ('standard', 'silver', 'gold') THEN 'invalid_tier' END,
+         CASE WHEN raw_signup IS NULL THEN 'missing_signup_date' END,
+         CASE WHEN raw_signup IS NOT NULL AND signup IS NULL THEN 'malformed_signup_date' END,
+         CASE WHEN signup > DATE '2026-01-01' THEN 'future_signup_date' END,
+         CASE WHEN NOT regexp_full_match(email,
+              '[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+[.][A-Za-z0-9_]+\\n?')
+              THEN 'invalid_email' END) AS quarantine_reason
+FROM parsed
+"""
+
+# Parses and tags rows of a relation ``kept`` with the product feed's columns.
+PRODUCT_TAGS_SQL = """
+parsed AS (
+  SELECT product_id, name, category, unit_cost AS raw_cost,
+         CASE WHEN regexp_full_match(trim(unit_cost), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(unit_cost) AS DECIMAL(18,4)) END AS cost,
+         supplier_id, updated_at AS raw_updated,
+         CASE WHEN regexp_full_match(trim(updated_at),
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S') END AS updated,
+         source_file, landed_at
+  FROM kept)
+SELECT product_id, name, category, cost AS unit_cost, supplier_id, updated AS updated_at,
+       source_file, landed_at,
+       concat_ws('; ',
+         CASE WHEN product_id IS NULL THEN 'missing_product_id' END,
+         CASE WHEN name IS NULL THEN 'missing_name' END,
+         CASE WHEN category IS NULL THEN 'missing_category' END,
+         CASE WHEN supplier_id IS NULL THEN 'missing_supplier_id' END,
+         CASE WHEN raw_cost IS NOT NULL AND cost IS NULL THEN 'malformed_unit_cost' END,
+         CASE WHEN cost < 0 THEN 'negative_unit_cost' END,
+         CASE WHEN raw_updated IS NOT NULL AND updated IS NULL THEN 'malformed_updated_at' END,
+         CASE WHEN updated > TIMESTAMP '2026-01-01 00:00:00' THEN 'future_updated_at' END
+       ) AS quarantine_reason
+FROM parsed
+"""
+
+# Ties left after landed_at and source_file fall to the remaining columns.
+PRODUCT_TIEBREAK_SQL = """name DESC NULLS LAST, category DESC NULLS LAST,
+                 unit_cost DESC NULLS LAST, supplier_id DESC NULLS LAST,
+                 updated_at DESC NULLS LAST"""
+
+SILVER_PRODUCTS_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY product_id,
+          CASE WHEN product_id IS NULL THEN struct_pack(name, category, unit_cost, supplier_id,
+               updated_at) END
+        ORDER BY landed_at DESC, source_file DESC, {PRODUCT_TIEBREAK_SQL}) AS rn
+    FROM product_feed)
+  WHERE rn = 1),
+{PRODUCT_TAGS_SQL}
+"""
