@@ -199,3 +199,157 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_A
                                         ("bronze_rows", "silver_kept", "valid", "quarantined",
                                          "orphaned", "facts")])
     return out.where(F.col("bronze_rows") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed feeds, as_of 2026-01-01.
+
+NULL_KEY_ORDERS_SQL = """
+SELECT customer_id, product_id, order_date, quantity, unit_price, status, discount_code,
+       count(*) AS copies, min(landed_at) AS first_landed_at
+FROM order_feed WHERE order_id IS NULL
+GROUP BY ALL
+"""
+
+CONFLICTING_ORDER_VERSIONS_SQL = """
+WITH o AS (SELECT * FROM order_feed WHERE order_id IS NOT NULL),
+versions AS (
+  SELECT order_id, count(*) AS versions FROM (
+    SELECT DISTINCT order_id, customer_id, product_id, order_date, quantity, unit_price, status
+    FROM o) GROUP BY order_id),
+winner AS (
+  SELECT order_id, source_file AS winning_file FROM (
+    SELECT order_id, source_file, row_number() OVER (
+        PARTITION BY order_id ORDER BY landed_at DESC, source_file DESC, file_line DESC) AS rn
+    FROM o) WHERE rn = 1),
+per AS (SELECT order_id, count(*) AS deliveries, min(landed_at) AS first_landed_at,
+               max(landed_at) AS last_landed_at FROM o GROUP BY order_id)
+SELECT v.order_id, v.versions, p.deliveries, p.first_landed_at, p.last_landed_at,
+       w.winning_file
+FROM versions v JOIN per p USING (order_id) JOIN winner w USING (order_id)
+WHERE v.versions >= 2
+"""
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_feed WHERE order_id IS NOT NULL),
+seq AS (
+  SELECT lag(status) OVER w AS from_status, status AS to_status,
+         row_number() OVER w AS pos
+  FROM o WINDOW w AS (PARTITION BY order_id ORDER BY landed_at, source_file, file_line)),
+moves AS (SELECT from_status, to_status, count(*) AS transitions FROM seq
+          WHERE pos > 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL),
+ranks(s, r) AS (VALUES ('pending', 1), ('shipped', 2), ('delivered', 3), ('refunded', 4))
+SELECT m.from_status, m.to_status, m.transitions,
+       CASE WHEN a.r IS NOT NULL AND b.r IS NOT NULL THEN b.r < a.r END AS backwards
+FROM moves m LEFT JOIN ranks a ON m.from_status = a.s LEFT JOIN ranks b ON m.to_status = b.s
+"""
+
+FILE_ARRIVAL_DELAYS_SQL = """
+WITH per AS (SELECT source_file, landed_at, count(*) AS rows FROM order_feed GROUP BY ALL),
+dated AS (
+  SELECT *, CAST(try_strptime(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1),
+                              '%Y-%m-%d') AS DATE) AS file_date
+  FROM per)
+SELECT source_file, landed_at, file_date, rows,
+       CAST(floor((epoch(landed_at) - epoch(CAST(file_date AS TIMESTAMP))) / 3600) AS BIGINT)
+         AS delay_hours,
+       CAST(row_number() OVER (PARTITION BY source_file ORDER BY landed_at) AS INTEGER)
+         AS delivery_no
+FROM dated
+"""
+
+CUSTOMER_KEY_CONFLICTS_SQL = """
+WITH c AS (SELECT * FROM customer_feed WHERE customer_id IS NOT NULL),
+per AS (
+  SELECT source_file, landed_at, customer_id, count(*) AS copies,
+         max(record_no) AS winner_record_no
+  FROM c GROUP BY ALL),
+variants AS (
+  SELECT source_file, landed_at, customer_id, count(*) AS variants FROM (
+    SELECT DISTINCT source_file, landed_at, customer_id, first_name, last_name, email, address,
+           signup_date, tier, phone FROM c) GROUP BY ALL)
+SELECT p.source_file, p.landed_at, p.customer_id, p.copies, v.variants, p.winner_record_no
+FROM per p JOIN variants v USING (source_file, landed_at, customer_id)
+WHERE p.copies >= 2 AND v.variants >= 2
+"""
+
+LATE_ORDER_REPORT_SQL = f"""
+WITH latest AS ({S.LATEST_ORDER_ROWS_SQL}),
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(order_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END AS d
+  FROM latest)
+SELECT order_id, d AS order_date, landed_at, source_file,
+       CAST(floor((epoch(landed_at) - epoch(CAST(d AS TIMESTAMP))) / 3600) AS BIGINT)
+         AS lag_hours
+FROM dated
+WHERE d IS NOT NULL AND landed_at > CAST(d AS TIMESTAMP) + INTERVAL 3 DAY
+"""
+
+RULE_FAILURE_COUNTS_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL}), sc AS ({S.SILVER_CUSTOMERS_SQL}),
+sp AS ({S.SILVER_PRODUCTS_SQL}),
+reasons AS (
+  SELECT 'orders' AS feed, quarantine_reason AS r FROM so
+  UNION ALL SELECT 'customers', quarantine_reason FROM sc
+  UNION ALL SELECT 'products', quarantine_reason FROM sp)
+SELECT feed, reason, count(*) AS rows FROM (
+  SELECT feed, CASE WHEN r = '' THEN ['valid'] ELSE string_split(r, '; ') END AS rs
+  FROM reasons), unnest(rs) AS t(reason)
+GROUP BY ALL
+"""
+
+QUARANTINE_BY_SOURCE_FILE_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL})
+SELECT source_file, count(*) AS kept_rows,
+       count(*) FILTER (WHERE quarantine_reason <> '') AS quarantined_rows,
+       CAST(count(*) FILTER (WHERE quarantine_reason <> '') AS DOUBLE) / count(*) AS bad_share
+FROM so GROUP BY source_file
+"""
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL}), sc AS ({S.SILVER_CUSTOMERS_SQL}),
+sp AS ({S.SILVER_PRODUCTS_SQL})
+SELECT 'orders' AS feed, (SELECT count(*) FROM order_feed) AS rows_in, count(*) AS deduplicated,
+       count(*) FILTER (WHERE quarantine_reason = '') AS valid,
+       count(*) FILTER (WHERE quarantine_reason <> '') AS quarantined FROM so
+UNION ALL
+SELECT 'customers', (SELECT count(*) FROM customer_feed), count(*),
+       count(*) FILTER (WHERE quarantine_reason = ''),
+       count(*) FILTER (WHERE quarantine_reason <> '') FROM sc
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM product_feed), count(*),
+       count(*) FILTER (WHERE quarantine_reason = ''),
+       count(*) FILTER (WHERE quarantine_reason <> '') FROM sp
+"""
+
+_PLAIN_DECIMAL_SQL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+_DATE_SQL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+
+MALFORMED_VALUE_REPORT_SQL = f"""
+SELECT 'orders' AS feed, 'order_date' AS column_name, order_date AS raw_value, source_file,
+       landed_at FROM order_feed
+WHERE order_date IS NOT NULL AND NOT (regexp_full_match(trim(order_date), {_DATE_SQL})
+      AND try_strptime(trim(order_date), '%Y-%m-%d') IS NOT NULL)
+UNION ALL
+SELECT 'orders', 'quantity', quantity, source_file, landed_at FROM order_feed
+WHERE quantity IS NOT NULL AND NOT (regexp_full_match(trim(quantity), '[+-]?[0-9]+')
+      AND TRY_CAST(trim(quantity) AS INTEGER) IS NOT NULL)
+UNION ALL
+SELECT 'orders', 'unit_price', unit_price, source_file, landed_at FROM order_feed
+WHERE unit_price IS NOT NULL AND NOT (regexp_full_match(trim(unit_price), {_PLAIN_DECIMAL_SQL})
+      AND TRY_CAST(trim(unit_price) AS DECIMAL(18,4)) IS NOT NULL)
+UNION ALL
+SELECT 'customers', 'signup_date', signup_date, source_file, landed_at FROM customer_feed
+WHERE signup_date IS NOT NULL AND NOT (regexp_full_match(trim(signup_date), {_DATE_SQL})
+      AND try_strptime(trim(signup_date), '%Y-%m-%d') IS NOT NULL)
+UNION ALL
+SELECT 'products', 'unit_cost', unit_cost, source_file, landed_at FROM product_feed
+WHERE unit_cost IS NOT NULL AND NOT (regexp_full_match(trim(unit_cost), {_PLAIN_DECIMAL_SQL})
+      AND TRY_CAST(trim(unit_cost) AS DECIMAL(18,4)) IS NOT NULL)
+UNION ALL
+SELECT 'products', 'updated_at', updated_at, source_file, landed_at FROM product_feed
+WHERE updated_at IS NOT NULL AND NOT (regexp_full_match(trim(updated_at),
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+      AND try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S') IS NOT NULL)
+"""

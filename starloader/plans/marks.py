@@ -134,3 +134,59 @@ def bronze_products_incremental(spark: SparkSession, tables_dir: str, as_of=S.DE
     return batch.select(*PRODUCT_COLUMNS[:6], "updated_ts", "source_file", "landed_at",
                         F.lit(run_id).alias("run_id"),
                         ntz(ingestion_ts or as_of).alias("ingestion_ts"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed mark log.
+
+_PARSED_MARKS_SQL = """
+parsed AS (
+  SELECT source_name, last_watermark, updated_at,
+         CASE WHEN regexp_full_match(trim(last_watermark),
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(replace(trim(last_watermark), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+         END AS mark
+  FROM mark_log)
+"""
+
+LATEST_WATERMARK_PER_SOURCE_SQL = f"""
+WITH {_PARSED_MARKS_SQL},
+best AS (
+  SELECT source_name, mark, updated_at,
+         row_number() OVER (PARTITION BY source_name ORDER BY updated_at DESC, mark DESC) AS rn
+  FROM parsed WHERE mark IS NOT NULL)
+SELECT s.source_name, coalesce(b.mark, TIMESTAMP '1900-01-01 00:00:00') AS mark,
+       b.updated_at AS recorded_at
+FROM (SELECT DISTINCT source_name FROM mark_log) s
+LEFT JOIN best b ON s.source_name = b.source_name AND b.rn = 1
+"""
+
+WATERMARK_GAPS_SQL = f"""
+WITH {_PARSED_MARKS_SQL},
+ordered AS (
+  SELECT *, max(mark) OVER (PARTITION BY source_name ORDER BY updated_at, last_watermark
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM parsed)
+SELECT source_name, last_watermark, updated_at,
+       CASE WHEN mark IS NULL THEN 'unparseable'
+            WHEN mark > TIMESTAMP '2026-01-01 00:00:00' THEN 'future'
+            WHEN mark < prior THEN 'backwards' END AS problem
+FROM ordered
+WHERE mark IS NULL OR mark > TIMESTAMP '2026-01-01 00:00:00' OR mark < prior
+"""
+
+PRODUCTS_SINCE_MARK_SQL = """
+WITH p AS (
+  SELECT product_id, updated_at, source_file, landed_at,
+         CASE WHEN regexp_full_match(trim(updated_at),
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S') END AS updated_ts
+  FROM product_feed)
+SELECT product_id, updated_at, updated_ts, source_file, landed_at,
+       CASE WHEN updated_at IS NULL THEN 'null'
+            WHEN updated_ts IS NULL THEN 'unparseable'
+            WHEN updated_ts > TIMESTAMP '2025-06-01 00:00:00' THEN 'loaded'
+            WHEN updated_ts = TIMESTAMP '2025-06-01 00:00:00' THEN 'equal'
+            ELSE 'older' END AS outcome
+FROM p
+"""

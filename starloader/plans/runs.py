@@ -132,3 +132,60 @@ def run_error_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failed.groupBy("category").agg(F.countDistinct("run_id").alias("runs"),
                                           F.min("at").alias("first_at"),
                                           F.max("at").alias("last_at"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed run and step logs.
+
+RUN_STATUS_SQL = """
+WITH ends AS (
+  SELECT run_id, status, error_message,
+         row_number() OVER (PARTITION BY run_id
+                            ORDER BY "at" DESC, CASE WHEN status = 'FAILED' THEN 0 ELSE 1 END)
+           AS rn
+  FROM run_log WHERE event = 'end'),
+per AS (
+  SELECT run_id, min("at") FILTER (WHERE event = 'start') AS started_at,
+         max("at") FILTER (WHERE event = 'end') AS completed_at
+  FROM run_log GROUP BY run_id)
+SELECT p.run_id, p.started_at, p.completed_at, coalesce(e.status, 'RUNNING') AS status,
+       e.error_message
+FROM per p LEFT JOIN ends e ON p.run_id = e.run_id AND e.rn = 1
+"""
+
+_KEPT_STEPS_SQL = """
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, step_name
+                                 ORDER BY completed_at DESC, started_at DESC) AS rn
+    FROM step_log)
+  WHERE rn = 1)
+"""
+
+STEP_DURATION_STATS_SQL = f"""
+WITH {_KEPT_STEPS_SQL}
+SELECT step_name, count(*) AS runs, count(*) FILTER (WHERE status = 'FAILED') AS failures,
+       avg(epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS mean_s,
+       max(epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS max_s,
+       sum(row_count_out) AS total_rows_out
+FROM kept GROUP BY step_name
+"""
+
+RUN_AUDIT_REPORT_SQL = f"""
+WITH runs AS ({RUN_STATUS_SQL}), {_KEPT_STEPS_SQL},
+steps AS (
+  SELECT run_id, count(*) AS steps, count(*) FILTER (WHERE status = 'FAILED') AS failed_steps,
+         sum(row_count_in) AS rows_in, sum(row_count_out) AS rows_out,
+         sum(quarantined_count) AS quarantined,
+         arg_min(error_message, started_at) FILTER (WHERE status = 'FAILED') AS step_error
+  FROM kept GROUP BY run_id),
+ids AS (SELECT run_id FROM runs UNION SELECT run_id FROM steps)
+SELECT i.run_id, coalesce(r.status, 'UNKNOWN') AS status,
+       (epoch_us(r.completed_at) - epoch_us(r.started_at)) / 1e6 AS duration_s,
+       coalesce(s.steps, 0) AS steps, coalesce(s.failed_steps, 0) AS failed_steps,
+       CAST(coalesce(s.rows_in, 0) AS BIGINT) AS rows_in,
+       CAST(coalesce(s.rows_out, 0) AS BIGINT) AS rows_out,
+       CAST(coalesce(s.quarantined, 0) AS BIGINT) AS quarantined,
+       coalesce(s.step_error, r.error_message) AS first_error
+FROM ids i LEFT JOIN runs r ON i.run_id = r.run_id LEFT JOIN steps s ON i.run_id = s.run_id
+"""

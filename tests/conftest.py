@@ -56,7 +56,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return round(v, 6)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dict):
