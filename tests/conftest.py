@@ -56,7 +56,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dict):
@@ -76,11 +76,24 @@ def rows_of_sql(con, sql: str) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_rows: Counter, sql_rows: Counter, limit: int = 5) -> None:
-    if spark_rows == sql_rows:
-        return
-    only_spark = list((spark_rows - sql_rows).elements())[:limit]
-    only_sql = list((sql_rows - spark_rows).elements())[:limit]
-    raise AssertionError(
-        f"{sum(spark_rows.values())} Spark rows vs {sum(sql_rows.values())} SQL rows\n"
-        f"only in Spark: {only_spark}\nonly in SQL: {only_sql}")
+    """Equal multisets of rows; doubles may differ in the last bits of precision."""
+    only_spark = list((spark_rows - sql_rows).elements())
+    only_sql = list((sql_rows - spark_rows).elements())
+    for row in list(only_spark):
+        match = next((r for r in only_sql if _close(row, r)), None)
+        if match is not None:
+            only_spark.remove(row)
+            only_sql.remove(match)
+    if only_spark or only_sql:
+        raise AssertionError(
+            f"{sum(spark_rows.values())} Spark rows vs {sum(sql_rows.values())} SQL rows\n"
+            f"only in Spark: {only_spark[:limit]}\nonly in SQL: {only_sql[:limit]}")
