@@ -38,6 +38,9 @@ SILVER_TABLES = ["silver_orders", "silver_customers", "silver_products", "quaran
                  "quarantine_customers", "quarantine_products"]
 GOLD_TABLES = ["dim_date", "dim_customer", "dim_product", "fact_orders",
                "quarantine_fact_orders"]
+STEP_NAMES = ["bronze_customers", "bronze_orders", "bronze_products", "silver_orders",
+              "silver_customers", "silver_products", "gold_dim_date", "gold_dim_customer",
+              "gold_dim_product", "gold_fact_orders"]
 ALL_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES + [
     "pipeline_watermarks", "pipeline_runs", "pipeline_run_steps"]
 
@@ -127,10 +130,12 @@ class StarJob:
         n = hist.count()
         self._silver("silver_orders", S.silver_orders(hist, self.as_of), "silver_orders",
                      "quarantine_orders", n)
-        cust = self.feeds.customer_feed
+        cust = self.store.read("bronze_customers").drop("run_id", "ingestion_ts")
         self._silver("silver_customers", S.silver_customers(cust, self.as_of),
                      "silver_customers", "quarantine_customers", cust.count())
         prod = self.feeds.product_feed
+        if self.store.exists("bronze_products"):
+            prod = prod.unionByName(self.store.read("bronze_products").select(*prod.columns))
         self._silver("silver_products", S.silver_products(prod, self.as_of),
                      "silver_products", "quarantine_products", prod.count())
 
