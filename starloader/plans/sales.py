@@ -176,12 +176,15 @@ def customers_by_country(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_A
                          ) -> DataFrame:
     """Current customers, buyers and fact revenue per country and city."""
     st = Star(spark, tables_dir, as_of)
-    per_cust = st.facts.groupBy("customer_id").agg(_revenue().alias("rev"))
+    per_cust = st.facts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"),
+                                                   F.sum("total_amount").alias("rev"))
     cur = st.current_customers.select("customer_id", "country", "city")
     j = cur.join(per_cust, "customer_id", "left")
+    # A fact's total may be NULL (NULL quantity or price pass the rules), so
+    # buyers count customers with facts, not customers with revenue.
     return j.groupBy("country", "city").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.count("rev").alias("buyers"),
+        F.count_if(F.coalesce("n", F.lit(0)) > 0).alias("buyers"),
         F.coalesce(F.sum("rev"), F.lit(0)).cast(REVENUE).alias("revenue"))
 
 
