@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloader.functions.parsing import ntz
-from starloader.operators.merge import changed
+from starloader.operators.merge import changed, scd2_apply, upsert
 from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.plans.star import Star
@@ -124,3 +124,29 @@ def fact_orders_two_runs(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CU
     kept = run1.join(run2.select("order_id"), "order_id", "left_anti")
     return run2.select(*cols, F.lit("run2").alias("origin")) \
         .unionByName(kept.select(*cols, F.lit("run1_only").alias("origin")))
+
+
+def customer_dimension_incremental_load(spark: SparkSession, tables_dir: str,
+                                        cutoff=DEFAULT_CUTOFF, as_of=S.DEFAULT_AS_OF
+                                        ) -> DataFrame:
+    """One type-2 load at ``as_of`` on top of the dimension as loads before ``cutoff`` left it.
+
+    The earlier dimension is the replay of loads landed before ``cutoff``; the
+    load's source is every valid customer over the whole feed. This is the
+    step the loading job runs on each new delivery.
+    """
+    st = Star(spark, tables_dir, as_of)
+    before = G.gold_dim_customer(st.customer_history.where(F.col("landed_at") < ntz(cutoff)))
+    src = S.valid(st.silver_customers).select("customer_id", *S.CUSTOMER_TRACKED, "signup_date")
+    return scd2_apply(before, src, ["customer_id"], S.CUSTOMER_TRACKED, ["signup_date"], as_of)
+
+
+def product_dimension_incremental_load(spark: SparkSession, tables_dir: str,
+                                       cutoff=DEFAULT_CUTOFF, as_of=S.DEFAULT_AS_OF
+                                       ) -> DataFrame:
+    """One type-1 load of all valid products onto the dimension loads before ``cutoff`` left."""
+    st = Star(spark, tables_dir, as_of)
+    before = G.gold_dim_product(st.product_history.where(F.col("landed_at") < ntz(cutoff)),
+                                as_of)
+    src = S.valid(st.silver_products).select(*G.DIM_PRODUCT_COLUMNS)
+    return upsert(before, src, ["product_id"])
