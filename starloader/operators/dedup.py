@@ -59,18 +59,17 @@ def _orderable(df: DataFrame, c: str) -> bool:
 
 def first_per_time(df: DataFrame, key: str, time: str,
                    order_by: Sequence[str | Column]) -> DataFrame:
-    """Best row per ``(key, time)`` by ``order_by``, partitioned by ``key`` only.
+    """Best row per ``(key, time)`` by ``order_by``; NULL keys are dropped.
 
-    Partitioning by the key alone lets a following per-key window reuse the
-    same shuffle. NULL keys are dropped.
+    ``row_number() == 1`` lets Catalyst keep only each task's best row per
+    ``(key, time)`` before the shuffle, so a key with very many rows at one
+    time does not land whole in one task. A following per-key window then
+    sees at most one row per key and load.
     """
     ordered = _order(order_by)
     named = {c for c in order_by if isinstance(c, str)} | {key, time}
     tiebreak = [F.col(c).desc_nulls_last() for c in df.columns if c not in named
                 and _orderable(df, c)]
-    w = Window.partitionBy(key).orderBy(F.col(time).desc(), *ordered, *tiebreak)
-    prev_time = F.lag(time).over(w)
+    w = Window.partitionBy(key, time).orderBy(*ordered, *tiebreak)
     return (df.where(F.col(key).isNotNull())
-            .withColumn("__prev_time", prev_time)
-            .where(F.col("__prev_time").isNull() | (F.col("__prev_time") != F.col(time)))
-            .drop("__prev_time"))
+            .withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN))
