@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloader.functions.parsing import (malformed, parse_date, parse_decimal, parse_int,
                                           parse_timestamp_t)
+from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.plans.star import Star, latest_order_rows
 from starloader.sources.tables import Feeds
@@ -353,3 +354,38 @@ WHERE updated_at IS NOT NULL AND NOT (regexp_full_match(trim(updated_at),
       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
       AND try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S') IS NOT NULL)
 """
+
+PRODUCT_COST_HISTORY_SQL = f"""
+WITH p AS (
+  SELECT product_id, landed_at, source_file,
+         CASE WHEN regexp_full_match(trim(unit_cost), {_PLAIN_DECIMAL_SQL})
+              THEN TRY_CAST(trim(unit_cost) AS DECIMAL(18,4)) END AS cost
+  FROM product_feed WHERE product_id IS NOT NULL),
+c AS (SELECT * FROM p WHERE cost IS NOT NULL),
+marked AS (SELECT *, CASE WHEN lag(cost) OVER w IS NOT DISTINCT FROM cost THEN 0 ELSE 1 END AS s
+           FROM c WINDOW w AS (PARTITION BY product_id ORDER BY landed_at, source_file, cost)),
+runs AS (SELECT *, sum(s) OVER (PARTITION BY product_id ORDER BY landed_at, source_file, cost
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+         FROM marked)
+SELECT product_id, min(cost) AS unit_cost, min(landed_at) AS first_seen,
+       max(landed_at) AS last_seen, count(*) AS extracts
+FROM runs GROUP BY product_id, run
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL}), orph AS ({G.ORPHAN_ORDER_REPORT_SQL}),
+fd AS ({G.FACT_DETAIL_SQL}),
+u AS (
+  SELECT CASE WHEN regexp_full_match(trim(order_date), {_DATE_SQL})
+              THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END AS order_date,
+         1 AS b, 0 AS k, 0 AS v, 0 AS q, 0 AS o, 0 AS f FROM order_feed
+  UNION ALL SELECT order_date, 0, 1, CASE WHEN quarantine_reason = '' THEN 1 ELSE 0 END,
+                   CASE WHEN quarantine_reason <> '' THEN 1 ELSE 0 END, 0, 0 FROM so
+  UNION ALL SELECT order_date, 0, 0, 0, 0, 1, 0 FROM (SELECT DISTINCT order_id, order_date
+                                                     FROM orph)
+  UNION ALL SELECT order_date, 0, 0, 0, 0, 0, 1 FROM fd)
+SELECT order_date, CAST(sum(b) AS BIGINT) AS bronze_rows, CAST(sum(k) AS BIGINT) AS silver_kept,
+       CAST(sum(v) AS BIGINT) AS valid, CAST(sum(q) AS BIGINT) AS quarantined,
+       CAST(sum(o) AS BIGINT) AS orphaned, CAST(sum(f) AS BIGINT) AS facts
+FROM u GROUP BY order_date HAVING sum(b) > 0
+"""

@@ -170,3 +170,44 @@ latest AS (
 SELECT product_id, name, category, unit_cost, supplier_id, updated_at
 FROM latest WHERE rn2 = 1
 """
+
+GOLD_DIM_CUSTOMER_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, landed_at
+                                 ORDER BY source_file DESC, record_no DESC) AS rn
+    FROM customer_feed WHERE customer_id IS NOT NULL)
+  WHERE rn = 1),
+states AS (WITH {S.customer_tags_sql("CAST(landed_at AS DATE)")}),
+valid AS (SELECT * FROM states WHERE quarantine_reason = ''),
+marked AS (
+  SELECT *, lag(struct_pack(first_name, last_name, email, city, country, tier))
+              OVER (PARTITION BY customer_id ORDER BY landed_at) AS prev,
+            row_number() OVER (PARTITION BY customer_id ORDER BY landed_at) AS pos
+  FROM valid),
+starts AS (
+  SELECT * FROM marked
+  WHERE pos = 1 OR prev IS DISTINCT FROM
+        struct_pack(first_name, last_name, email, city, country, tier))
+SELECT customer_id, first_name, last_name, email, city, country, tier, signup_date,
+       landed_at AS effective_from,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS effective_to,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) IS NULL AS is_current
+FROM starts
+"""
+
+CURRENT_CUSTOMER_VERSIONS_SQL = f"""
+SELECT customer_id, first_name, last_name, email, city, country, tier, signup_date,
+       effective_from
+FROM ({GOLD_DIM_CUSTOMER_SQL}) WHERE is_current
+"""
+
+# Facts with the silver order columns they came from.
+FACT_DETAIL_SQL = f"""
+WITH {_STAR_INPUTS_SQL}
+SELECT *, CAST(year(order_date) * 10000 + month(order_date) * 100 + day(order_date)
+               AS INTEGER) AS date_sk
+FROM valid_orders
+WHERE customer_id IN (SELECT customer_id FROM known_customers)
+  AND product_id IN (SELECT product_id FROM known_products)
+"""

@@ -150,3 +150,60 @@ def product_dimension_incremental_load(spark: SparkSession, tables_dir: str,
                                 as_of)
     src = S.valid(st.silver_products).select(*G.DIM_PRODUCT_COLUMNS)
     return upsert(before, src, ["product_id"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed tables.
+
+TIER_TRANSITIONS_SQL = f"""
+WITH d AS ({G.GOLD_DIM_CUSTOMER_SQL}),
+seq AS (SELECT lag(tier) OVER w AS from_tier, tier AS to_tier, row_number() OVER w AS pos
+        FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_from))
+SELECT from_tier, to_tier, count(*) AS moves FROM seq
+WHERE pos > 1 AND from_tier IS DISTINCT FROM to_tier GROUP BY ALL
+"""
+
+CUSTOMER_DIMENSION_AS_OF_SQL = f"""
+SELECT customer_id, first_name, last_name, email, city, country, tier, signup_date,
+       effective_from
+FROM ({G.GOLD_DIM_CUSTOMER_SQL})
+WHERE effective_from <= TIMESTAMP '2025-01-01 00:00:00'
+  AND (effective_to IS NULL OR TIMESTAMP '2025-01-01 00:00:00' < effective_to)
+"""
+
+SCD2_INTEGRITY_CHECK_SQL = f"""
+WITH d AS ({G.GOLD_DIM_CUSTOMER_SQL}),
+r AS (SELECT *, lead(effective_from) OVER w AS next_from,
+             lag(struct_pack(first_name, last_name, email, city, country, tier)) OVER w AS prev,
+             row_number() OVER w AS pos,
+             count(*) FILTER (WHERE is_current) OVER (PARTITION BY customer_id) AS n_current
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_from))
+SELECT DISTINCT customer_id, violation FROM (
+  SELECT customer_id, 'current_count' AS violation FROM r WHERE n_current <> 1
+  UNION ALL SELECT customer_id, 'open_not_current' FROM r
+            WHERE (effective_to IS NULL) <> is_current
+  UNION ALL SELECT customer_id, 'reversed' FROM r WHERE effective_to <= effective_from
+  UNION ALL SELECT customer_id, 'gap_or_overlap' FROM r
+            WHERE next_from IS NOT NULL AND effective_to IS DISTINCT FROM next_from
+  UNION ALL SELECT customer_id, 'no_change' FROM r
+            WHERE pos > 1 AND prev IS NOT DISTINCT FROM
+                  struct_pack(first_name, last_name, email, city, country, tier))
+"""
+
+def _landed_before_sql(sql: str, cutoff: str) -> str:
+    """The same SQL over only the feed rows landed before ``cutoff``."""
+    for feed in ("order_feed", "customer_feed", "product_feed"):
+        sql = sql.replace(f"FROM {feed}",
+                          f"FROM (SELECT * FROM {feed} WHERE landed_at < TIMESTAMP '{cutoff}')")
+    return sql
+
+
+FACT_ORDERS_TWO_RUNS_SQL = f"""
+WITH run2 AS ({G.GOLD_FACT_ORDERS_SQL}),
+run1 AS ({_landed_before_sql(G.GOLD_FACT_ORDERS_SQL, "2025-06-01 00:00:00")})
+SELECT order_id, customer_id, product_id, date_sk, quantity, unit_price, total_amount, status,
+       'run2' AS origin FROM run2
+UNION ALL
+SELECT order_id, customer_id, product_id, date_sk, quantity, unit_price, total_amount, status,
+       'run1_only' FROM run1 WHERE order_id NOT IN (SELECT order_id FROM run2)
+"""

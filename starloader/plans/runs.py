@@ -189,3 +189,51 @@ SELECT i.run_id, coalesce(r.status, 'UNKNOWN') AS status,
        coalesce(s.step_error, r.error_message) AS first_error
 FROM ids i LEFT JOIN runs r ON i.run_id = r.run_id LEFT JOIN steps s ON i.run_id = s.run_id
 """
+
+ORPHAN_STEP_ROWS_SQL = """
+WITH ev AS (SELECT run_id, count(*) FILTER (WHERE event = 'start') AS starts,
+                   count(*) FILTER (WHERE event = 'end') AS ends FROM run_log GROUP BY 1),
+st AS (SELECT run_id, count(*) AS step_rows, arg_max(step_name, completed_at) AS last_step
+       FROM step_log GROUP BY 1),
+j AS (SELECT coalesce(ev.run_id, st.run_id) AS run_id, coalesce(starts, 0) AS starts,
+             coalesce(ends, 0) AS ends, st.step_rows, st.last_step
+      FROM ev FULL OUTER JOIN st ON ev.run_id = st.run_id)
+SELECT run_id, 'no_run_start' AS issue, last_step, step_rows FROM j
+WHERE step_rows IS NOT NULL AND starts = 0
+UNION ALL
+SELECT run_id, 'never_finished', last_step, coalesce(step_rows, 0) FROM j
+WHERE starts > 0 AND ends = 0
+"""
+
+STEP_COUNT_ANOMALIES_SQL = """
+WITH s AS (SELECT *, count(*) OVER (PARTITION BY run_id, step_name) AS copies FROM step_log)
+SELECT run_id, step_name, started_at, 'out_exceeds_in' AS problem FROM s
+WHERE row_count_out > row_count_in
+UNION ALL SELECT run_id, step_name, started_at, 'quarantine_exceeds_in' FROM s
+WHERE quarantined_count > row_count_in
+UNION ALL SELECT run_id, step_name, started_at, 'negative_count' FROM s
+WHERE row_count_in < 0 OR row_count_out < 0 OR quarantined_count < 0
+UNION ALL SELECT run_id, step_name, started_at, 'ends_before_start' FROM s
+WHERE completed_at < started_at
+UNION ALL SELECT run_id, step_name, started_at, 'failed_with_output' FROM s
+WHERE status = 'FAILED' AND row_count_out > 0
+UNION ALL SELECT run_id, step_name, started_at, 'duplicate' FROM s WHERE copies > 1
+"""
+
+RUN_ERROR_CATEGORIES_SQL = """
+WITH last_end AS (
+  SELECT run_id, "at", status, error_message FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY "at" DESC,
+                                 CASE WHEN status = 'FAILED' THEN 0 ELSE 1 END) AS rn
+    FROM run_log WHERE event = 'end')
+  WHERE rn = 1),
+failed AS (
+  SELECT run_id, "at",
+         CASE WHEN error_message IS NULL THEN 'UNKNOWN'
+              WHEN regexp_matches(error_message, '[:(]')
+              THEN upper(trim(regexp_extract(error_message, '^([^:(]*)[:(]', 1)))
+              ELSE upper(trim(substr(error_message, 1, 40))) END AS category
+  FROM last_end WHERE status = 'FAILED')
+SELECT category, count(DISTINCT run_id) AS runs, min("at") AS first_at, max("at") AS last_at
+FROM failed GROUP BY category
+"""

@@ -75,8 +75,8 @@ def week_over_week_growth(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_
     prev = F.lag("revenue").over(w)
     return full.select("week_start", "revenue", prev.alias("prev_revenue")).withColumn(
         "growth", F.when(F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
-                         ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"))
-                         .cast("double")))
+                         (F.col("revenue") - F.col("prev_revenue")).cast("double")
+                         / F.col("prev_revenue").cast("double")))
 
 
 def monthly_cohort_retention(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
@@ -246,7 +246,8 @@ def supplier_margin(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
                     ) -> DataFrame:
     """Revenue, cost and gross margin per supplier and month (refunds excluded)."""
     st = Star(spark, tables_dir, as_of)
-    f = _facts_with_dates(st).where(F.col("status") != "refunded")
+    # NULL status passes validation; only facts whose status is 'refunded' are left out.
+    f = _facts_with_dates(st).where(~F.col("status").eqNullSafe("refunded"))
     j = f.join(st.dim_product.select("product_id", "supplier_id", "unit_cost"), "product_id")
     cost = F.round(F.col("quantity").cast("decimal(10,0)")
                    * F.coalesce("unit_cost", F.lit(0).cast("decimal(18,4)")), 2)
@@ -266,8 +267,8 @@ def monthly_category_revenue(spark: SparkSession, tables_dir: str, as_of=S.DEFAU
                     "category").agg(F.count(F.lit(1)).alias("orders"),
                                     _revenue().alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("year", "month"))
-    return per.withColumn("share", F.when(total != 0, (F.col("revenue") / total)
-                                          .cast("double")))
+    return per.withColumn("share", F.when(total != 0, F.col("revenue").cast("double")
+                                          / total.cast("double")))
 
 
 def signup_to_first_order(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
@@ -304,7 +305,7 @@ def price_deviation_from_list(spark: SparkSession, tables_dir: str, as_of=S.DEFA
     return j.where((F.col("unit_price") > 2 * F.col("typical"))
                    | (F.col("unit_price") < 0.5 * F.col("typical"))).select(
         "order_id", "product_id", "unit_price", "typical",
-        (F.col("unit_price") / F.col("typical")).cast("double").alias("ratio"))
+        (F.col("unit_price").cast("double") / F.col("typical").cast("double")).alias("ratio"))
 
 
 def revenue_by_tier_at_order_time(spark: SparkSession, tables_dir: str,
@@ -376,3 +377,185 @@ FROM facts GROUP BY product_id HAVING count(*) >= 20
 """
 
 
+
+_STAR_SQL = f"""fd AS ({G.FACT_DETAIL_SQL}), dim_date AS ({G.GOLD_DIM_DATE_SQL}),
+dim_product AS ({G.GOLD_DIM_PRODUCT_SQL}),
+dim_customer AS ({G.GOLD_DIM_CUSTOMER_SQL}),
+current_versions AS ({G.CURRENT_CUSTOMER_VERSIONS_SQL})"""
+
+WEEK_OVER_WEEK_GROWTH_SQL = f"""
+WITH {_STAR_SQL},
+weekly AS (SELECT CAST(date_trunc('week', order_date) AS DATE) AS ws, sum(total_amount) AS r
+           FROM fd GROUP BY 1),
+bounds AS (SELECT min(ws) AS lo, max(ws) AS hi FROM weekly),
+weeks AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS ws
+          FROM bounds WHERE lo IS NOT NULL),
+filled AS (SELECT w.ws AS week_start, CAST(coalesce(k.r, 0) AS DECIMAL(38,2)) AS revenue
+           FROM weeks w LEFT JOIN weekly k ON w.ws = k.ws),
+prev AS (SELECT *, lag(revenue) OVER (ORDER BY week_start) AS prev_revenue FROM filled)
+SELECT week_start, revenue, prev_revenue,
+       CASE WHEN prev_revenue IS NOT NULL AND prev_revenue <> 0
+            THEN CAST(revenue - prev_revenue AS DOUBLE) / CAST(prev_revenue AS DOUBLE) END
+         AS growth
+FROM prev
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH {_STAR_SQL},
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m
+           FROM fd WHERE customer_id <> '{GUEST_CUSTOMER}'),
+cohort AS (SELECT customer_id, min(m) AS cm FROM active GROUP BY 1),
+sized AS (SELECT cm, count(*) AS n FROM cohort GROUP BY 1)
+SELECT c.cm AS cohort_month, CAST(date_diff('month', c.cm, a.m) AS INTEGER) AS months_since,
+       count(*) AS active, s.n AS cohort_size, CAST(count(*) AS DOUBLE) / s.n AS retention
+FROM active a JOIN cohort c USING (customer_id) JOIN sized s ON c.cm = s.cm
+GROUP BY c.cm, a.m, s.n
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH {_STAR_SQL},
+per AS (SELECT customer_id, CAST(DATE '2026-01-01' - max(order_date) AS INTEGER) AS recency_days,
+               count(*) AS frequency, CAST(sum(total_amount) AS DECIMAL(38,2)) AS monetary
+        FROM fd GROUP BY 1)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS LAST, customer_id) AS INTEGER)
+         AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, customer_id) AS INTEGER)
+         AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary ASC NULLS FIRST, customer_id) AS INTEGER)
+         AS m_score
+FROM per
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""
+WITH {_STAR_SQL},
+per AS (SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
+               count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+        FROM fd GROUP BY 1)
+SELECT p.customer_id, c.tier, c.country, p.first_order, p.last_order, p.orders, p.revenue,
+       CASE WHEN p.orders > 1
+            THEN CAST(p.last_order - p.first_order AS DOUBLE) / (p.orders - 1) END
+         AS mean_gap_days
+FROM per p LEFT JOIN current_versions c USING (customer_id)
+"""
+
+CO_PURCHASED_PRODUCTS_SQL = f"""
+WITH {_STAR_SQL},
+items AS (SELECT DISTINCT customer_id, order_date, product_id FROM fd
+          WHERE customer_id <> '{GUEST_CUSTOMER}')
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+FROM items a JOIN items b
+  ON a.customer_id = b.customer_id AND a.order_date = b.order_date
+ AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+CUSTOMERS_BY_COUNTRY_SQL = f"""
+WITH {_STAR_SQL},
+per AS (SELECT customer_id, count(*) AS n, sum(total_amount) AS rev FROM fd GROUP BY 1)
+SELECT c.country, c.city, count(*) AS customers, count(*) FILTER (WHERE p.n > 0) AS buyers,
+       CAST(coalesce(sum(p.rev), 0) AS DECIMAL(38,2)) AS revenue
+FROM current_versions c LEFT JOIN per p USING (customer_id)
+GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH {_STAR_SQL},
+per AS (SELECT customer_id, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2))
+               AS revenue FROM fd GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_id) AS rk
+           FROM per)
+SELECT CAST(r.rk AS INTEGER) AS rank, r.customer_id, c.tier, r.orders, r.revenue
+FROM ranked r LEFT JOIN current_versions c USING (customer_id)
+WHERE r.rk <= 100
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+WITH {_STAR_SQL},
+per AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units,
+               CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue FROM fd GROUP BY 1),
+ranked AS (
+  SELECT p.*, d.category, d.name,
+         row_number() OVER (PARTITION BY d.category ORDER BY p.units DESC NULLS LAST,
+                            p.revenue DESC NULLS LAST, p.product_id) AS rk
+  FROM per p JOIN dim_product d USING (product_id))
+SELECT category, CAST(rk AS INTEGER) AS rank, product_id, name, units, revenue
+FROM ranked WHERE rk <= 5
+"""
+
+ORDER_STATUS_MIX_SQL = f"""
+WITH {_STAR_SQL},
+counts AS (SELECT d.year, d.week, f.status, count(*) AS orders
+           FROM fd f JOIN dim_date d USING (date_sk) GROUP BY ALL)
+SELECT year, week, status, orders,
+       CAST(orders AS DOUBLE) / sum(orders) OVER (PARTITION BY year, week) AS share
+FROM counts
+"""
+
+SUPPLIER_MARGIN_SQL = f"""
+WITH {_STAR_SQL},
+j AS (SELECT f.*, d.supplier_id, d.unit_cost FROM fd f JOIN dim_product d USING (product_id)
+      WHERE f.status IS DISTINCT FROM 'refunded'),
+per AS (
+  SELECT supplier_id, CAST(year(order_date) AS INTEGER) AS year,
+         CAST(month(order_date) AS INTEGER) AS month,
+         CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
+         CAST(sum(round(CAST(quantity AS DECIMAL(10,0)) * coalesce(unit_cost, 0), 2))
+              AS DECIMAL(38,2)) AS cost
+  FROM j GROUP BY ALL)
+SELECT supplier_id, year, month, revenue, cost, CAST(revenue - cost AS DECIMAL(38,2)) AS margin
+FROM per
+"""
+
+MONTHLY_CATEGORY_REVENUE_SQL = f"""
+WITH {_STAR_SQL},
+per AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         d.category, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+  FROM fd f JOIN dim_product d USING (product_id) GROUP BY ALL),
+tot AS (SELECT *, sum(revenue) OVER (PARTITION BY year, month) AS t FROM per)
+SELECT year, month, category, orders, revenue,
+       CASE WHEN t <> 0 THEN CAST(revenue AS DOUBLE) / CAST(t AS DOUBLE) END AS share
+FROM tot
+"""
+
+SIGNUP_TO_FIRST_ORDER_SQL = f"""
+WITH {_STAR_SQL},
+firsts AS (SELECT customer_id, min(order_date) AS f FROM fd GROUP BY 1),
+gaps AS (SELECT c.tier, f - c.signup_date AS gap
+         FROM firsts JOIN current_versions c USING (customer_id)
+         WHERE c.signup_date IS NOT NULL)
+SELECT tier, count(*) AS customers, avg(gap) AS mean_gap,
+       count(*) FILTER (WHERE gap < 0) AS negative_gaps
+FROM gaps GROUP BY tier
+"""
+
+PRICE_DEVIATION_FROM_LIST_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL}),
+v AS (SELECT * FROM so WHERE quarantine_reason = '' AND unit_price > 0),
+ranked AS (SELECT product_id, unit_price,
+                  row_number() OVER (PARTITION BY product_id ORDER BY unit_price) AS pos,
+                  count(*) OVER (PARTITION BY product_id) AS n FROM v),
+typical AS (SELECT product_id, unit_price AS typical FROM ranked
+            WHERE pos = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT v.order_id, v.product_id, v.unit_price, t.typical,
+       CAST(v.unit_price AS DOUBLE) / CAST(t.typical AS DOUBLE) AS ratio
+FROM v JOIN typical t USING (product_id)
+WHERE v.unit_price > 2 * t.typical OR v.unit_price < 0.5 * t.typical
+"""
+
+REVENUE_BY_TIER_AT_ORDER_TIME_SQL = f"""
+WITH {_STAR_SQL},
+j AS (SELECT f.order_id, f.order_date, f.total_amount, f.landed_at, v.tier, v.effective_from,
+             v.effective_to
+      FROM fd f LEFT JOIN dim_customer v USING (customer_id)),
+r AS (SELECT *, row_number() OVER (
+          PARTITION BY order_id
+          ORDER BY CASE WHEN effective_from <= landed_at
+                             AND (effective_to IS NULL OR landed_at < effective_to)
+                        THEN 0 ELSE 1 END, effective_from) AS rk
+      FROM j)
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       tier, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM r WHERE rk = 1 GROUP BY ALL
+"""

@@ -236,22 +236,16 @@ SELECT order_id, customer_id, product_id, d AS order_date, q AS quantity, p AS u
 FROM parsed
 """
 
-SILVER_CUSTOMERS_SQL = """
-WITH kept AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY customer_id,
-          CASE WHEN customer_id IS NULL THEN struct_pack(first_name, last_name, email, address,
-               signup_date, tier, phone) END
-        ORDER BY landed_at DESC, source_file DESC, record_no DESC) AS rn
-    FROM customer_feed)
-  WHERE rn = 1),
+def customer_tags_sql(as_of_day: str) -> str:
+    """Flattens, parses and tags rows of a relation ``kept`` with the customer
+    feed's columns; ``as_of_day`` is the SQL date future signups are judged by."""
+    return f"""
 parsed AS (
   SELECT customer_id, first_name, last_name, email, address.city AS city,
          address.country AS country, signup_date AS raw_signup,
-         CASE WHEN regexp_full_match(trim(signup_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(trim(signup_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
               THEN CAST(try_strptime(trim(signup_date), '%Y-%m-%d') AS DATE) END AS signup,
-         tier, landed_at
+         tier, landed_at, {as_of_day} AS as_of_day
   FROM kept)
 SELECT customer_id, first_name, last_name, email, city, country, signup AS signup_date, tier,
        landed_at,
@@ -264,13 +258,27 @@ SELECT customer_id, first_name, last_name, email, city, country, signup AS signu
          CASE WHEN tier NOT IN ('standard', 'silver', 'gold') THEN 'invalid_tier' END,
          CASE WHEN raw_signup IS NULL THEN 'missing_signup_date' END,
          CASE WHEN raw_signup IS NOT NULL AND signup IS NULL THEN 'malformed_signup_date' END,
-         CASE WHEN signup > DATE '2026-01-01' THEN 'future_signup_date' END,
+         CASE WHEN signup > as_of_day THEN 'future_signup_date' END,
          CASE WHEN NOT regexp_full_match(email,
               '[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+[.][A-Za-z0-9_]+\\n?')
               THEN 'invalid_email' END) AS quarantine_reason
 FROM parsed
 """
 
+
+SILVER_CUSTOMERS_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id,
+          CASE WHEN customer_id IS NULL THEN struct_pack(first_name, last_name, email, address,
+               signup_date, tier, phone) END
+        ORDER BY landed_at DESC, source_file DESC, record_no DESC) AS rn
+    FROM customer_feed)
+  WHERE rn = 1),
+{customer_tags_sql("DATE '2026-01-01'")}
+"""
+
 # Parses and tags rows of a relation ``kept`` with the product feed's columns.
 PRODUCT_TAGS_SQL = """
 parsed AS (

@@ -207,3 +207,28 @@ def fact_calendar_check(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS
     missing = st.facts.join(st.dim_date.select("date_sk"), "date_sk", "left_anti")
     return missing.groupBy("date_sk").agg(F.count(F.lit(1)).alias("count")) \
         .select(F.lit("fact_without_day").alias("kind"), "date_sk", "count")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Standalone SQL (DuckDB dialect) over the landed tables, as_of 2026-01-01.
+
+INITIAL_CUSTOMER_DIMENSION_SQL = f"""
+SELECT customer_id, first_name, last_name, email, city, country, tier, signup_date,
+       TIMESTAMP '2026-01-01 00:00:00' AS effective_from,
+       CAST(NULL AS TIMESTAMP) AS effective_to, true AS is_current
+FROM ({S.SILVER_CUSTOMERS_SQL}) WHERE quarantine_reason = ''
+"""
+
+ORDER_DATE_BOUNDS_SQL = f"""
+SELECT min(order_date) AS min_date, max(order_date) AS max_date,
+       count(DISTINCT order_date) AS days_with_orders,
+       CAST(max(order_date) - min(order_date) + 1 AS INTEGER) AS span_days
+FROM ({S.SILVER_ORDERS_SQL}) WHERE quarantine_reason = ''
+"""
+
+FACT_CALENDAR_CHECK_SQL = f"""
+SELECT 'fact_without_day' AS kind, date_sk, count(*) AS count
+FROM ({G.GOLD_FACT_ORDERS_SQL})
+WHERE date_sk NOT IN (SELECT date_sk FROM ({G.GOLD_DIM_DATE_SQL}))
+GROUP BY date_sk
+"""
