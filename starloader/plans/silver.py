@@ -204,12 +204,12 @@ FROM (
 WHERE rn = 1
 """
 
-SILVER_ORDERS_SQL = f"""
-WITH kept AS ({LATEST_ORDER_ROWS_SQL}),
+# Parses and tags rows of a relation ``kept`` with the order feed's columns.
+ORDER_TAGS_SQL = """
 parsed AS (
   SELECT order_id, customer_id, product_id,
          order_date AS raw_date, quantity AS raw_qty, unit_price AS raw_price,
-         CASE WHEN regexp_full_match(trim(order_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         CASE WHEN regexp_full_match(trim(order_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END AS d,
          CASE WHEN regexp_full_match(trim(quantity), '[+-]?[0-9]+')
               THEN TRY_CAST(trim(quantity) AS INTEGER) END AS q,
@@ -236,6 +236,12 @@ SELECT order_id, customer_id, product_id, d AS order_date, q AS quantity, p AS u
 FROM parsed
 """
 
+SILVER_ORDERS_SQL = f"""
+WITH kept AS ({LATEST_ORDER_ROWS_SQL}),
+{ORDER_TAGS_SQL}
+"""
+
+
 def customer_tags_sql(as_of_day: str) -> str:
     """Flattens, parses and tags rows of a relation ``kept`` with the customer
     feed's columns; ``as_of_day`` is the SQL date future signups are judged by."""
