@@ -207,3 +207,56 @@ UNION ALL
 SELECT order_id, customer_id, product_id, date_sk, quantity, unit_price, total_amount, status,
        'run1_only' FROM run1 WHERE order_id NOT IN (SELECT order_id FROM run2)
 """
+
+CUSTOMER_CHANGES_BETWEEN_SNAPSHOTS_SQL = f"""
+WITH fp AS (
+  SELECT landed_at, sum(hash(customer_id, first_name, last_name, email, address, signup_date,
+                             tier, phone, source_file, record_no)) AS h, count(*) AS n
+  FROM customer_feed GROUP BY landed_at),
+newest AS (SELECT * FROM fp ORDER BY landed_at DESC LIMIT 1),
+t1c AS (SELECT max(f.landed_at) AS t1 FROM fp f, newest x
+        WHERE f.landed_at < x.landed_at AND (f.h <> x.h OR f.n <> x.n)),
+old AS ({S.SILVER_CUSTOMERS_SQL.replace(
+    "FROM customer_feed",
+    "FROM (SELECT * FROM customer_feed WHERE landed_at <= (SELECT t1 FROM t1c))")}),
+new AS ({S.SILVER_CUSTOMERS_SQL}),
+o AS (SELECT * FROM old WHERE quarantine_reason = ''),
+n AS (SELECT * FROM new WHERE quarantine_reason = '')
+SELECT coalesce(o.customer_id, n.customer_id) AS customer_id,
+       CASE WHEN o.customer_id IS NULL THEN 'new' WHEN n.customer_id IS NULL THEN 'absent'
+            WHEN o.first_name IS DISTINCT FROM n.first_name
+              OR o.last_name IS DISTINCT FROM n.last_name OR o.email IS DISTINCT FROM n.email
+              OR o.city IS DISTINCT FROM n.city OR o.country IS DISTINCT FROM n.country
+              OR o.tier IS DISTINCT FROM n.tier THEN 'changed'
+            ELSE 'unchanged' END AS change,
+       CASE WHEN o.customer_id IS NOT NULL AND n.customer_id IS NOT NULL THEN concat_ws(',',
+            CASE WHEN o.first_name IS DISTINCT FROM n.first_name THEN 'first_name' END,
+            CASE WHEN o.last_name IS DISTINCT FROM n.last_name THEN 'last_name' END,
+            CASE WHEN o.email IS DISTINCT FROM n.email THEN 'email' END,
+            CASE WHEN o.city IS DISTINCT FROM n.city THEN 'city' END,
+            CASE WHEN o.country IS DISTINCT FROM n.country THEN 'country' END,
+            CASE WHEN o.tier IS DISTINCT FROM n.tier THEN 'tier' END) ELSE '' END
+         AS changed_columns
+FROM o FULL OUTER JOIN n ON o.customer_id = n.customer_id
+"""
+
+
+def _references_before_sql(sql: str, cutoff: str) -> str:
+    """The same SQL with customer and product rows landed before ``cutoff`` only."""
+    for feed in ("customer_feed", "product_feed"):
+        sql = sql.replace(f"FROM {feed}",
+                          f"FROM (SELECT * FROM {feed} WHERE landed_at < TIMESTAMP '{cutoff}')")
+    return sql
+
+
+ORPHAN_RETRY_SQL = f"""
+WITH before AS ({_references_before_sql(G.ORPHAN_ORDER_REPORT_SQL, "2025-06-01 00:00:00")}),
+after AS ({G.ORPHAN_ORDER_REPORT_SQL}),
+f AS (SELECT order_id,
+             max(CASE WHEN reason = 'customer_not_found_in_dimension' THEN 1 ELSE 0 END) AS c,
+             max(CASE WHEN reason = 'product_not_found_in_dimension' THEN 1 ELSE 0 END) AS p
+      FROM before GROUP BY order_id)
+SELECT order_id, CASE WHEN c = 1 AND p = 1 THEN 'both' WHEN c = 1 THEN 'customer'
+                      ELSE 'product' END AS resolved_by
+FROM f WHERE order_id NOT IN (SELECT order_id FROM after)
+"""

@@ -190,3 +190,49 @@ SELECT product_id, updated_at, updated_ts, source_file, landed_at,
             ELSE 'older' END AS outcome
 FROM p
 """
+
+_PRODUCTS_WITH_TS_SQL = """
+p AS (
+  SELECT *, regexp_extract(source_file, '^([^/]+/[^/]+)/', 1) AS source_name,
+         CASE WHEN regexp_full_match(trim(updated_at),
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN try_strptime(trim(updated_at), '%Y-%m-%dT%H:%M:%S') END AS updated_ts
+  FROM product_feed)
+"""
+
+BRONZE_PRODUCTS_INCREMENTAL_SQL = f"""
+WITH marks AS ({LATEST_WATERMARK_PER_SOURCE_SQL}), {_PRODUCTS_WITH_TS_SQL},
+files AS (SELECT DISTINCT source_name, landed_at, source_file FROM p),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_name
+                                              ORDER BY landed_at DESC, source_file DESC) AS rn
+                 FROM files) WHERE rn = 1)
+SELECT p.product_id, p.name, p.category, p.unit_cost, p.supplier_id, p.updated_at,
+       p.updated_ts, p.source_file, p.landed_at, 'adhoc' AS run_id,
+       TIMESTAMP '2026-01-01 00:00:00' AS ingestion_ts
+FROM p JOIN newest n
+  ON p.source_name = n.source_name AND p.landed_at = n.landed_at
+ AND p.source_file = n.source_file
+LEFT JOIN marks m ON p.source_name = m.source_name
+WHERE p.updated_ts > coalesce(m.mark, TIMESTAMP '1900-01-01 00:00:00')
+"""
+
+PRODUCT_LOADS_REPLAY_SQL = f"""
+WITH {_PRODUCTS_WITH_TS_SQL},
+ex AS (SELECT source_name, source_file, landed_at,
+              max(updated_ts) FILTER (WHERE updated_ts <= TIMESTAMP '2026-01-01 00:00:00') AS m
+       FROM p GROUP BY ALL),
+loads AS (
+  SELECT source_name, source_file, landed_at,
+         CAST(row_number() OVER (PARTITION BY source_name ORDER BY landed_at, source_file)
+              AS INTEGER) AS load_no,
+         greatest(coalesce(max(m) OVER (PARTITION BY source_name ORDER BY landed_at, source_file
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                           TIMESTAMP '1900-01-01 00:00:00'),
+                  TIMESTAMP '1900-01-01 00:00:00') AS mark_before
+  FROM ex)
+SELECT p.product_id, p.name, p.category, p.unit_cost, p.supplier_id, p.updated_at,
+       p.updated_ts, p.source_file, p.landed_at, l.load_no, l.mark_before
+FROM p JOIN loads l USING (source_name, source_file, landed_at)
+WHERE p.updated_ts > l.mark_before
+"""

@@ -145,3 +145,21 @@ def test_product_loads_replay_matches_a_python_loop(spark, data_root, scale):
             if capped:
                 mark = max(capped)
     assert_same_rows(rows_of_spark(marks.product_loads_replay(spark, tables)), expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_incoming_order_updates_matches_python(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    latest = {r.order_id: r for r in ingest.latest_order_rows(spark, tables).collect()
+              if r.order_id is not None}
+    compared = ["customer_id", "product_id", "order_date", "quantity", "unit_price", "status"]
+    expected = Counter()
+    for row, n in _expected_bronze(tables).items():
+        rec = dict(zip(BRONZE_ORDER_COLUMNS + ["source_file", "line_no"], row))
+        old = latest.get(rec["order_id"])
+        if rec["order_id"] is None or old is None:
+            continue
+        changed = ",".join(c for c in compared if rec[c] != getattr(old, c))
+        expected[(rec["order_id"], rec["source_file"], rec["line_no"], old.status,
+                  rec["status"], changed)] += n
+    assert_same_rows(rows_of_spark(ingest.incoming_order_updates(spark, tables)), expected)
