@@ -176,7 +176,7 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_A
     All layers are tagged by origin and unioned, then one aggregation groups
     them by date (NULL dates group together), so no join is needed.
     """
-    st = Star(spark, tables_dir, as_of)
+    st = Star(spark, tables_dir, as_of, reuse=True)
     zero = F.lit(0)
 
     def layer(df: DataFrame, date: Column, **flags: Column) -> DataFrame:

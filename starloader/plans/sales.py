@@ -35,7 +35,7 @@ def _facts_with_dates(st: Star) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
     """Revenue, order count and units per calendar day that has facts."""
-    st = Star(spark, tables_dir, as_of)
+    st = Star(spark, tables_dir, as_of, reuse=True)
     per_day = st.facts.groupBy("date_sk").agg(F.count(F.lit(1)).alias("orders"),
                                               _revenue().alias("revenue"),
                                               F.sum("quantity").cast("bigint").alias("units"))
@@ -51,7 +51,7 @@ def rolling_7day_revenue(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_A
     day number. It is one ordered window over the whole calendar: its size is
     the number of days, not of orders.
     """
-    st = Star(spark, tables_dir, as_of)
+    st = Star(spark, tables_dir, as_of, reuse=True)
     per_day = st.facts.groupBy("date_sk").agg(_revenue().alias("day_revenue"))
     days = st.dim_date.select("full_date", "date_sk").join(per_day, "date_sk", "left") \
         .select("full_date", F.coalesce("day_revenue", F.lit(0).cast(REVENUE)).alias("revenue"))
@@ -108,6 +108,9 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
     per = f.groupBy("customer_id").agg(
         F.datediff(F.lit(reference_date), F.max("order_date")).cast("int").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"), _revenue().alias("monetary"))
+    # Three rankings and a count read the per-customer table: materialise it
+    # once (one row per customer) instead of recomputing the facts four times.
+    per = per.checkpoint(eager=True)
     total = per.agg(F.count(F.lit(1)).alias("__total"), F.lit(1).alias("__one"))
     cid = F.col("customer_id").asc()
     scored = per
@@ -219,7 +222,7 @@ def top_products_per_category(spark: SparkSession, tables_dir: str, as_of=S.DEFA
 def order_status_mix(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
                      ) -> DataFrame:
     """Share of fact orders per status within each calendar (year, ISO week)."""
-    st = Star(spark, tables_dir, as_of)
+    st = Star(spark, tables_dir, as_of, reuse=True)
     j = st.facts.join(st.dim_date.select("date_sk", "year", "week"), "date_sk")
     counts = j.groupBy("year", "week", "status").agg(F.count(F.lit(1)).alias("orders"))
     w = Window.partitionBy("year", "week")

@@ -24,12 +24,17 @@ class Star:
     """Lazily built silver and gold DataFrames over one set of landed tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
-                 run_id: str = G.DEFAULT_RUN_ID, landed_before=None):
+                 run_id: str = G.DEFAULT_RUN_ID, landed_before=None, reuse: bool = False):
+        """``reuse`` materialises the tagged silver orders once (a reliable
+        checkpoint in the session's checkpoint folder) for reports that read
+        them more than once, so the order feed is scanned and deduplicated
+        once instead of once per use."""
         self.spark = spark
         self.feeds = Feeds(spark, tables_dir)
         self.as_of = as_of
         self.run_id = run_id
         self.landed_before = landed_before
+        self.reuse = reuse
 
     def _cut(self, df: DataFrame) -> DataFrame:
         if self.landed_before is None:
@@ -50,7 +55,8 @@ class Star:
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        return S.silver_orders(self.order_history, self.as_of)
+        tagged = S.silver_orders(self.order_history, self.as_of)
+        return tagged.checkpoint(eager=True) if self.reuse else tagged
 
     @cached_property
     def silver_customers(self) -> DataFrame:
@@ -203,7 +209,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
 def fact_calendar_check(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
                         ) -> DataFrame:
     """Fact date keys missing from the rebuilt calendar (none in a correct build)."""
-    st = Star(spark, tables_dir, as_of)
+    st = Star(spark, tables_dir, as_of, reuse=True)
     missing = st.facts.join(st.dim_date.select("date_sk"), "date_sk", "left_anti")
     return missing.groupBy("date_sk").agg(F.count(F.lit(1)).alias("count")) \
         .select(F.lit("fact_without_day").alias("kind"), "date_sk", "count")

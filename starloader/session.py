@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Checkpoint files of materialised intermediates are removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
