@@ -99,7 +99,7 @@ def customer_changes_between_snapshots(spark: SparkSession, tables_dir: str) ->
 def orphan_retry(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF,
                  as_of=S.DEFAULT_AS_OF) -> DataFrame:
     """Orphan orders of an earlier reference state that later loads resolved."""
-    full = Star(spark, tables_dir, as_of)
+    full = Star(spark, tables_dir, as_of, reuse=True)
     early_c = G.known_keys(S.silver_customers(
         full.customer_history.where(F.col("landed_at") < ntz(cutoff)), as_of), "customer_id")
     early_p = G.known_keys(S.silver_products(

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.functions.parsing import ntz
@@ -107,14 +107,19 @@ class StarJob:
                                               "landed_at")
         if not self.store.exists("bronze_orders"):
             return landed
-        appended = self.store.read("bronze_orders").select(
+        appended = self.store.read("bronze_orders", merge_schema=True).select(
             *S.ORDER_FEED_COLUMNS, "source_file", F.col("line_no").alias("file_line"),
             F.col("ingestion_ts").alias("landed_at"))
         return landed.unionByName(appended)
 
-    def _silver(self, step: str, tagged: DataFrame, valid_table: str, bad_table: str,
-                raw_rows: int) -> None:
+    def _silver(self, step: str, raw: DataFrame, build, valid_table: str,
+                bad_table: str) -> None:
+        """Tag ``raw`` with ``build`` into a staging table (counting rows in on
+        the input side of the same write), then split it into valid and
+        quarantined tables."""
         with self.audit.step(step) as c:
+            raw_obs = Observation(f"{step}_in")
+            tagged = build(raw.observe(raw_obs, F.count(F.lit(1)).alias("rows")))
             r = F.col("quarantine_reason")
             m = self._write(f"{valid_table}_tagged", tagged,
                             valid=F.count_if(r == ""), bad=F.count_if(r != ""))
@@ -123,21 +128,23 @@ class StarJob:
             self.store.replace(bad_table, staged.where(r != ""))
             if m["valid"] + m["bad"] != m["rows"]:
                 raise AssertionError(f"{step}: valid plus quarantined differs from kept rows")
-            c.update(row_count_in=raw_rows, row_count_out=m["valid"], quarantined_count=m["bad"])
+            c.update(row_count_in=raw_obs.get["rows"], row_count_out=m["valid"],
+                     quarantined_count=m["bad"])
 
     def silver(self) -> None:
-        hist = self.order_history()
-        n = hist.count()
-        self._silver("silver_orders", S.silver_orders(hist, self.as_of), "silver_orders",
-                     "quarantine_orders", n)
-        cust = self.store.read("bronze_customers").drop("run_id", "ingestion_ts")
-        self._silver("silver_customers", S.silver_customers(cust, self.as_of),
-                     "silver_customers", "quarantine_customers", cust.count())
+        self._silver("silver_orders", self.order_history(),
+                     lambda df: S.silver_orders(df, self.as_of),
+                     "silver_orders", "quarantine_orders")
+        cust = self.store.read("bronze_customers", merge_schema=True) \
+            .drop("run_id", "ingestion_ts")
+        self._silver("silver_customers", cust, lambda df: S.silver_customers(df, self.as_of),
+                     "silver_customers", "quarantine_customers")
         prod = self.feeds.product_feed
         if self.store.exists("bronze_products"):
-            prod = prod.unionByName(self.store.read("bronze_products").select(*prod.columns))
-        self._silver("silver_products", S.silver_products(prod, self.as_of),
-                     "silver_products", "quarantine_products", prod.count())
+            prod = prod.unionByName(self.store.read("bronze_products", merge_schema=True)
+                                    .select(*prod.columns))
+        self._silver("silver_products", prod, lambda df: S.silver_products(df, self.as_of),
+                     "silver_products", "quarantine_products")
 
     # ------------------------------------------------------------ gold
     def _facts_now(self) -> DataFrame:

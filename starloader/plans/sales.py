@@ -65,7 +65,8 @@ def week_over_week_growth(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_
     """Weekly revenue (weeks start Monday) and growth against the week before."""
     f = _facts_with_dates(Star(spark, tables_dir, as_of)).withColumn("week_start",
                                                                      week_start("order_date"))
-    weekly = f.groupBy("week_start").agg(_revenue().alias("wk_revenue"))
+    # One row per week, read twice (bounds and revenue): materialise once.
+    weekly = f.groupBy("week_start").agg(_revenue().alias("wk_revenue")).checkpoint(eager=True)
     bounds = weekly.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
     weeks = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week_start"))
@@ -85,7 +86,8 @@ def monthly_cohort_retention(spark: SparkSession, tables_dir: str, as_of=S.DEFAU
     f = _facts_with_dates(Star(spark, tables_dir, as_of)) \
         .where(F.col("customer_id") != GUEST_CUSTOMER) \
         .select("customer_id", F.trunc("order_date", "month").alias("month"))
-    active = f.distinct()
+    # Read twice (cohorts and activity): materialise the distinct pairs once.
+    active = f.distinct().checkpoint(eager=True)
     cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sized = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     j = active.join(cohort, "customer_id").withColumn(
@@ -155,7 +157,9 @@ def co_purchased_products(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_
     across tasks. The guest-checkout account is excluded.
     """
     f = Star(spark, tables_dir, as_of).facts.where(F.col("customer_id") != GUEST_CUSTOMER)
-    items = f.select("customer_id", "date_sk", "product_id").distinct()
+    # Baskets are read three times (support, and both sides of the pairing):
+    # materialise them once rather than recompute the facts per read.
+    items = f.select("customer_id", "date_sk", "product_id").distinct().checkpoint(eager=True)
     frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_support).select("product_id")
     kept = items.join(frequent, "product_id", "left_semi")
@@ -290,7 +294,7 @@ def signup_to_first_order(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_
 def price_deviation_from_list(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
                               ) -> DataFrame:
     """Valid orders priced above twice or below half their product's lower median."""
-    v = Star(spark, tables_dir, as_of).valid_orders.where(F.col("unit_price") > 0)
+    v = Star(spark, tables_dir, as_of, reuse=True).valid_orders.where(F.col("unit_price") > 0)
     # Lower median: the value at position ceil(n/2) in ascending order. Prices
     # are first counted per (product, price), so a best-selling product's
     # window sorts its distinct prices, not all of its orders.

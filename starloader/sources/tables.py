@@ -78,18 +78,20 @@ class TableStore:
         v = self._versions(table)
         return os.path.join(self.root, table, f"v{v[-1]:06d}") if v else None
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None,
+             merge_schema: bool = False) -> DataFrame:
         """Newest snapshot; an empty typed DataFrame if absent and ``schema`` given.
 
-        Reading with ``mergeSchema`` lets appended batches add columns; older
-        rows read NULL for them.
+        ``merge_schema`` is for append-only tables whose batches may add
+        columns (older rows read NULL for them); it reads every file footer,
+        so replaced tables, which have one schema, skip it.
         """
         p = self.path(table)
         if p is None:
             if schema is None:
                 raise FileNotFoundError(f"table {table} does not exist under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", "true").parquet(p)
+        return self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(p)
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next snapshot (rows and schema replaced)."""
@@ -123,7 +125,7 @@ class TableStore:
         done = []
         for t in tables:
             if self.exists(t):
-                df = self.read(t)
+                df = self.read(t, merge_schema=True)
                 self.replace(t, self.spark.createDataFrame([], df.schema))
                 done.append(t)
         return done

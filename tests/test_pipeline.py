@@ -66,6 +66,9 @@ def test_audit_rows_and_bronze_growth(spark, two_runs):
         .first()
     kept = store.read("silver_orders_tagged").count()
     assert silver.row_count_out + silver.quarantined_count == kept
+    landed = Feeds(spark, tables).order_feed.count()
+    first_batch = store.read("bronze_orders").where(F.col("run_id") == "run-1").count()
+    assert silver.row_count_in == landed + first_batch
 
 
 def test_failure_is_recorded_and_raised(spark, data_root, monkeypatch):
