@@ -171,3 +171,22 @@ def scd1_replay(states: DataFrame, keys: Sequence[str], load_time: str) -> DataF
     w = Window.partitionBy(*keys).orderBy(F.col(load_time).desc())
     return (states.withColumn("__rn", F.row_number().over(w))
             .where("__rn = 1").drop("__rn"))
+
+
+# ---------------------------------------------------------------- key sets
+
+def new_keys(source: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key has no current dimension row."""
+    return source.join(current.select(*keys), on=list(keys), how="left_anti")
+
+
+def changed_keys(source: DataFrame, current: DataFrame, keys: Sequence[str],
+                 tracked: Sequence[str]) -> DataFrame:
+    """Keys present on both sides whose tracked columns differ, NULL-safely."""
+    s, c = source.alias("s"), current.alias("c")
+    return s.join(c, on=list(keys)).where(changed("s", "c", tracked)).select(*keys).distinct()
+
+
+def rows_for_keys(source: DataFrame, key_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows whose key is among ``key_rows`` (a semi join)."""
+    return source.join(key_rows.select(*keys), on=list(keys), how="left_semi")

@@ -65,3 +65,15 @@ def known_only(df: DataFrame, checks: Sequence[tuple[DataFrame, str]]) -> DataFr
     for ref, key in checks:
         out = out.join(ref.select(key).distinct(), on=key, how="left_semi")
     return out.select(*df.columns)
+
+
+def flatten(df: DataFrame, paths: Sequence[str], keep: Sequence[str] | None = None
+            ) -> DataFrame:
+    """Lift nested fields (dotted paths) to top-level columns named by their last part.
+
+    ``keep`` lists other columns to carry; by default all top-level columns
+    except the structs the paths come from.
+    """
+    parents = {p.split(".")[0] for p in paths}
+    carried = list(keep) if keep is not None else [c for c in df.columns if c not in parents]
+    return df.select(*carried, *[F.col(p).alias(p.split(".")[-1]) for p in paths])

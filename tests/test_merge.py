@@ -120,3 +120,22 @@ def test_product_dimension_replay_equals_loop_of_upserts(spark, data_root, scale
         dim = upsert(dim, src, ["product_id"]).cache()
         dim.count()
     assert_same_rows(rows_of_spark(G.gold_dim_product(feed)), rows_of_spark(dim))
+
+
+def test_key_set_joins(spark):
+    from starloader.operators.merge import changed_keys, new_keys, rows_for_keys
+    cur = spark.createDataFrame([("k1", "a", None), ("k2", "b", "x")], "id string, a string, b string")
+    src = spark.createDataFrame([("k1", "a", "y"), ("k2", "b", "x"), ("k3", "c", None)],
+                                "id string, a string, b string")
+    assert {r.id for r in new_keys(src, cur, ["id"]).collect()} == {"k3"}
+    ch = changed_keys(src, cur, ["id"], ["a", "b"])
+    assert {r.id for r in ch.collect()} == {"k1"}
+    assert {r.id for r in rows_for_keys(src, ch, ["id"]).collect()} == {"k1"}
+
+
+def test_flatten_nested_fields(spark):
+    from starloader.operators.quality import flatten
+    df = spark.createDataFrame([("c1", ("Paris", "FR"))],
+                               "id string, address struct<city:string,country:string>")
+    out = flatten(df, ["address.city", "address.country"])
+    assert out.columns == ["id", "city", "country"] and tuple(out.first()) == ("c1", "Paris", "FR")
