@@ -62,21 +62,24 @@ class TableStore:
         self.spark = spark
         self.root = root
 
-    def _versions(self, table: str) -> list[int]:
-        base = os.path.join(self.root, table)
-        done = []
-        for name in _list_dirs(self.spark, base):
-            m = _VERSION.match(name)
-            if m and _exists(self.spark, os.path.join(base, name, "_SUCCESS")):
-                done.append(int(m.group(1)))
-        return sorted(done)
+    def _listed(self, table: str) -> list[int]:
+        """Snapshot numbers present, complete or not, newest first."""
+        names = _list_dirs(self.spark, os.path.join(self.root, table))
+        return sorted((int(m.group(1)) for m in map(_VERSION.match, names) if m), reverse=True)
+
+    def _newest_complete(self, table: str) -> int | None:
+        # Newest first: one marker check in the usual case, however many runs.
+        for v in self._listed(table):
+            if _exists(self.spark, os.path.join(self.root, table, f"v{v:06d}", "_SUCCESS")):
+                return v
+        return None
 
     def exists(self, table: str) -> bool:
-        return bool(self._versions(table))
+        return self._newest_complete(table) is not None
 
     def path(self, table: str) -> str | None:
-        v = self._versions(table)
-        return os.path.join(self.root, table, f"v{v[-1]:06d}") if v else None
+        v = self._newest_complete(table)
+        return os.path.join(self.root, table, f"v{v:06d}") if v is not None else None
 
     def read(self, table: str, schema: StructType | str | None = None,
              merge_schema: bool = False) -> DataFrame:
@@ -94,9 +97,13 @@ class TableStore:
         return self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(p)
 
     def replace(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot (rows and schema replaced)."""
-        v = self._versions(table)
-        nxt = (v[-1] + 1) if v else 1
+        """Write ``df`` as the next snapshot (rows and schema replaced).
+
+        The number follows every listed snapshot, complete or not, so a retry
+        never writes into the folder of an interrupted attempt.
+        """
+        v = self._listed(table)
+        nxt = (v[0] + 1) if v else 1
         target = os.path.join(self.root, table, f"v{nxt:06d}")
         df.write.mode("errorifexists").parquet(target)
         return target
