@@ -389,3 +389,25 @@ SELECT order_date, CAST(sum(b) AS BIGINT) AS bronze_rows, CAST(sum(k) AS BIGINT)
        CAST(sum(o) AS BIGINT) AS orphaned, CAST(sum(f) AS BIGINT) AS facts
 FROM u GROUP BY order_date HAVING sum(b) > 0
 """
+
+
+def quarantine_reason_trend(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
+                            ) -> DataFrame:
+    """Kept order rows per landing week (Monday) and quarantine reason, 'valid' for clean
+    rows, to see whether feed quality improves."""
+    so = Star(spark, tables_dir, as_of).silver_orders
+    r = F.col("quarantine_reason")
+    reasons = F.when(r == "", F.array(F.lit("valid"))).otherwise(F.split(r, "; "))
+    return so.select(F.date_trunc("week", "landed_at").cast("date").alias("landing_week"),
+                     F.explode(reasons).alias("reason")) \
+        .groupBy("landing_week", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+QUARANTINE_REASON_TREND_SQL = f"""
+WITH so AS ({S.SILVER_ORDERS_SQL})
+SELECT CAST(date_trunc('week', landed_at) AS DATE) AS landing_week, reason, count(*) AS rows
+FROM (SELECT landed_at, CASE WHEN quarantine_reason = '' THEN ['valid']
+                             ELSE string_split(quarantine_reason, '; ') END AS rs FROM so),
+     unnest(rs) AS t(reason)
+GROUP BY ALL
+"""

@@ -566,3 +566,21 @@ SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTE
        tier, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
 FROM r WHERE rk = 1 GROUP BY ALL
 """
+
+
+def fact_revenue_by_store(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
+                          ) -> DataFrame:
+    """Fact orders and revenue per store folder and month, to compare stores."""
+    f = Star(spark, tables_dir, as_of).fact_orders_detail
+    return f.groupBy(F.split(F.col("source_file"), "/").getItem(1).alias("store"),
+                     F.year("order_date").alias("year"), F.month("order_date").alias("month")) \
+        .agg(F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
+
+
+FACT_REVENUE_BY_STORE_SQL = f"""
+WITH fd AS ({G.FACT_DETAIL_SQL})
+SELECT split_part(source_file, '/', 2) AS store, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month, count(*) AS orders,
+       CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM fd GROUP BY ALL
+"""
