@@ -53,7 +53,12 @@ class StarJob:
     """One run of the loading job over a landing folder into a warehouse."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, warehouse: str,
-                 run_id: str | None = None, as_of=S.DEFAULT_AS_OF):
+                 run_id: str | None = None, as_of=S.DEFAULT_AS_OF,
+                 skip_loaded_files: bool = False):
+        """``skip_loaded_files`` lands only deliveries not yet in bronze (customer
+        snapshots by file and arrival, order files by file), so reruns do not grow
+        bronze; by default every run appends everything, as a full reload."""
+        self.skip_loaded_files = skip_loaded_files
         self.spark = spark
         self.feeds = Feeds(spark, landing_dir)
         self.store = TableStore(spark, warehouse)
@@ -71,15 +76,23 @@ class StarJob:
         return obs.get
 
     # ------------------------------------------------------------ bronze
+    def _not_loaded(self, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+        if not (self.skip_loaded_files and self.store.exists(table)):
+            return rows
+        loaded = self.store.read(table, merge_schema=True).select(*keys).distinct()
+        return rows.join(loaded, keys, "left_anti")
+
     def bronze_customers(self) -> None:
         with self.audit.step("bronze_customers") as c:
             rows = bronze_customer_rows(self.feeds.customer_feed, self.run_id, self.as_of)
+            rows = self._not_loaded(rows, "bronze_customers", ["source_file", "landed_at"])
             m = self._write("bronze_customers", rows, replace=False)
             c.update(row_count_in=m["rows"], row_count_out=m["rows"])
 
     def bronze_orders(self) -> None:
         with self.audit.step("bronze_orders") as c:
             rows = bronze_order_rows(self.feeds.order_file_lines, self.run_id, self.as_of)
+            rows = self._not_loaded(rows, "bronze_orders", ["source_file"])
             m = self._write("bronze_orders", rows, replace=False)
             c.update(row_count_in=m["rows"], row_count_out=m["rows"])
 

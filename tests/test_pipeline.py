@@ -110,3 +110,15 @@ def test_silver_split_is_complete(spark, data_root):
     tagged = S.silver_orders(Feeds(spark, tables).order_feed)
     valid, bad = S.valid(tagged).count(), tagged.where("quarantine_reason <> ''").count()
     assert valid + bad == tagged.count()
+
+
+def test_skip_loaded_files_keeps_bronze_from_growing(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    wh = tempfile.mkdtemp(prefix="warehouse-")
+    first = rows_of_spark(StarJob(spark, tables, wh, "r1", AS_OF, skip_loaded_files=True)
+                          .run().select(*BUSINESS))
+    store = TableStore(spark, wh)
+    sizes = {t: store.read(t).count() for t in ("bronze_customers", "bronze_orders")}
+    second = StarJob(spark, tables, wh, "r2", AS_OF, skip_loaded_files=True).run()
+    assert rows_of_spark(second.select(*BUSINESS)) == first
+    assert {t: store.read(t).count() for t in sizes} == sizes
