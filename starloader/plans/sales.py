@@ -17,6 +17,7 @@ from starloader.functions.calendar import week_start
 from starloader.operators.ranking import global_row_number, ntile_from_rank
 from starloader.plans import gold as G
 from starloader.plans import silver as S
+from starloader.session import materialize
 from starloader.plans.star import Star
 
 GUEST_CUSTOMER = "CUST-000000001"
@@ -66,7 +67,7 @@ def week_over_week_growth(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_
     f = _facts_with_dates(Star(spark, tables_dir, as_of)).withColumn("week_start",
                                                                      week_start("order_date"))
     # One row per week, read twice (bounds and revenue): materialise once.
-    weekly = f.groupBy("week_start").agg(_revenue().alias("wk_revenue")).checkpoint(eager=True)
+    weekly = materialize(f.groupBy("week_start").agg(_revenue().alias("wk_revenue")))
     bounds = weekly.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
     weeks = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week_start"))
@@ -87,7 +88,7 @@ def monthly_cohort_retention(spark: SparkSession, tables_dir: str, as_of=S.DEFAU
         .where(F.col("customer_id") != GUEST_CUSTOMER) \
         .select("customer_id", F.trunc("order_date", "month").alias("month"))
     # Read twice (cohorts and activity): materialise the distinct pairs once.
-    active = f.distinct().checkpoint(eager=True)
+    active = materialize(f.distinct())
     cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sized = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     j = active.join(cohort, "customer_id").withColumn(
@@ -112,7 +113,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
         F.count(F.lit(1)).alias("frequency"), _revenue().alias("monetary"))
     # Three rankings and a count read the per-customer table: materialise it
     # once (one row per customer) instead of recomputing the facts four times.
-    per = per.checkpoint(eager=True)
+    per = materialize(per)
     total = per.agg(F.count(F.lit(1)).alias("__total"), F.lit(1).alias("__one"))
     cid = F.col("customer_id").asc()
     scored = per
@@ -159,7 +160,7 @@ def co_purchased_products(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_
     f = Star(spark, tables_dir, as_of).facts.where(F.col("customer_id") != GUEST_CUSTOMER)
     # Baskets are read three times (support, and both sides of the pairing):
     # materialise them once rather than recompute the facts per read.
-    items = f.select("customer_id", "date_sk", "product_id").distinct().checkpoint(eager=True)
+    items = materialize(f.select("customer_id", "date_sk", "product_id").distinct())
     frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_support).select("product_id")
     kept = items.join(frequent, "product_id", "left_semi")

@@ -17,6 +17,7 @@ from starloader.functions.parsing import ntz
 from starloader.operators.merge import scd2_initial
 from starloader.plans import gold as G
 from starloader.plans import silver as S
+from starloader.session import materialize
 from starloader.sources.tables import Feeds
 
 
@@ -56,7 +57,7 @@ class Star:
     @cached_property
     def silver_orders(self) -> DataFrame:
         tagged = S.silver_orders(self.order_history, self.as_of)
-        return tagged.checkpoint(eager=True) if self.reuse else tagged
+        return materialize(tagged) if self.reuse else tagged
 
     @cached_property
     def silver_customers(self) -> DataFrame:

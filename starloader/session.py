@@ -33,6 +33,28 @@ def builder(master: str | None = None, shuffle_partitions: int | None = None):
     return b
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The context's checkpoint folder, adopting ``spark.checkpoint.dir`` if only set there."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once into the cluster's checkpoint folder and read it from there.
+
+    A reliable checkpoint (not a local one): it survives lost executors and
+    cuts the lineage, so later reads of a shared intermediate do not recompute
+    it.
+    """
+    if not _context_checkpoint_dir(df.sparkSession):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return df.checkpoint(eager=True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
