@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from conftest import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
@@ -139,3 +141,52 @@ def test_flatten_nested_fields(spark):
                                "id string, address struct<city:string,country:string>")
     out = flatten(df, ["address.city", "address.country"])
     assert out.columns == ["id", "city", "country"] and tuple(out.first()) == ("c1", "Paris", "FR")
+
+
+STATE = ("id string, a string, b string, extra string, t timestamp_ntz")
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]),
+                                   st.sampled_from(["x", "y", None]),
+                                   st.sampled_from(["p", None]),
+                                   st.sampled_from(["e1", "e2"])),
+                         max_size=3, unique_by=lambda r: r[0]),
+                min_size=1, max_size=4))
+def test_type2_replay_equals_loop_for_random_loads(spark, loads):
+    # Made-up loads: each is the set of present keys with their values.
+    from starloader.operators.merge import scd2_replay
+    from starloader.plans.history import scd2_violations
+    times = [dt.datetime(2025, 1, 1) + dt.timedelta(days=i) for i in range(len(loads))]
+    dim = spark.createDataFrame([], DIM)
+    for t, rows in zip(times, loads):
+        src = spark.createDataFrame(rows, SRC) if rows else spark.createDataFrame([], SRC)
+        dim = scd2_apply(dim, src, ["id"], ["a", "b"], ["extra"], t)
+    states = spark.createDataFrame([(*r, t) for t, rows in zip(times, loads) for r in rows],
+                                   STATE)
+    replay = scd2_replay(states, ["id"], ["a", "b"], ["extra"], "t")
+    cols = ["id", "a", "b", "extra", "effective_from", "effective_to", "is_current"]
+    assert rows_of_spark(replay.select(*cols)) == rows_of_spark(dim.select(*cols))
+    assert scd2_violations(dim, ["id"], ["a", "b"]).count() == 0
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]),
+                                   st.sampled_from(["x", "y", None]),
+                                   st.sampled_from(["p", None])),
+                         max_size=3, unique_by=lambda r: r[0]),
+                min_size=1, max_size=4))
+def test_type1_replay_equals_loop_for_random_loads(spark, loads):
+    # Made-up loads: each is the set of present keys with their values.
+    from starloader.operators.merge import scd1_replay
+    schema = "id string, a string, b string"
+    times = [dt.datetime(2025, 1, 1) + dt.timedelta(days=i) for i in range(len(loads))]
+    dim = spark.createDataFrame([], schema)
+    for rows in loads:
+        dim = upsert(dim, spark.createDataFrame(rows, schema), ["id"])
+    states = spark.createDataFrame([(*r, t) for t, rows in zip(times, loads) for r in rows],
+                                   schema + ", t timestamp_ntz")
+    replay = scd1_replay(states, ["id"], "t").select("id", "a", "b")
+    assert rows_of_spark(replay) == rows_of_spark(dim)
+    again = upsert(dim, spark.createDataFrame(loads[-1], schema), ["id"])
+    assert rows_of_spark(again) == rows_of_spark(dim)  # a repeated load changes nothing
