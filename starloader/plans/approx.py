@@ -55,11 +55,9 @@ def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str, share: fl
     """
     o = Feeds(spark, tables_dir).order_feed.where(F.col("product_id").isNotNull())
     counts = o.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows").alias("__total"), F.lit(1).alias("__one"))
-    # The total is one row, joined to every product count by broadcast.
-    j = counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return j.where(F.col("est_rows") >= F.lit(share) * F.col("__total")) \
-        .select("product_id", "est_rows")
+    # The total is a scalar subquery, evaluated once; no join is needed.
+    total = counts.agg(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(share) * total)
 
 
 def approx_email_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

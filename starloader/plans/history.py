@@ -77,13 +77,13 @@ def customer_changes_between_snapshots(spark: SparkSession, tables_dir: str) ->
     """Classify customer keys between the two newest distinct customer loads."""
     feed = Star(spark, tables_dir).customer_history
     fp = _delivery_fingerprints(feed)
-    newest = fp.orderBy(F.col("landed_at").desc()).limit(1) \
-        .select(F.col("landed_at").alias("t2"), F.col("h").alias("h2"), F.col("n").alias("n2"))
-    # The loads table has one row per delivery; the join with one row is a broadcast.
-    j = fp.join(F.broadcast(newest), F.col("landed_at") < F.col("t2"))
-    t1 = j.where((F.col("h") != F.col("h2")) | (F.col("n") != F.col("n2"))) \
-        .agg(F.max("landed_at").alias("t1"))
-    old_rows = feed.join(F.broadcast(t1), F.col("landed_at") <= F.col("t1")).drop("t1")
+    # t2, its fingerprint and t1 are scalar subqueries over one row per delivery.
+    t2 = fp.agg(F.max("landed_at")).scalar()
+    h2 = fp.where(F.col("landed_at") == t2).select("h").scalar()
+    n2 = fp.where(F.col("landed_at") == t2).select("n").scalar()
+    t1 = fp.where((F.col("landed_at") < t2) & ((F.col("h") != h2) | (F.col("n") != n2))) \
+        .agg(F.max("landed_at")).scalar()
+    old_rows = feed.where(F.col("landed_at") <= t1)
     old = S.valid(S.silver_customers(old_rows)).alias("o")
     new = S.valid(S.silver_customers(feed)).alias("n")
     both = old.join(new, "customer_id", "full_outer")

@@ -114,7 +114,8 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
     # Three rankings and a count read the per-customer table: materialise it
     # once (one row per customer) instead of recomputing the facts four times.
     per = materialize(per)
-    total = per.agg(F.count(F.lit(1)).alias("__total"), F.lit(1).alias("__one"))
+    # The customer count is a scalar subquery, evaluated once.
+    total = per.agg(F.count(F.lit(1))).scalar()
     cid = F.col("customer_id").asc()
     scored = per
     for score, order in (("r_score", F.col("recency_days").desc()),
@@ -124,11 +125,9 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
                                               "monetary"), [order, cid], "__rank")
         scored = scored.join(ranked.select("customer_id", F.col("__rank").alias(score)),
                              "customer_id")
-    # The row count is a single row, joined to every customer by broadcast.
-    scored = scored.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary",
-        *[ntile_from_rank(F.col(s), F.col("__total"), 5).alias(s)
+        *[ntile_from_rank(F.col(s), total, 5).alias(s)
           for s in ("r_score", "f_score", "m_score")])
 
 
