@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from starloader.session import materialize
 
-NEIGHBOURS = 16
+NEIGHBOURS = 20
 BUILD_ROUNDS = 8
 SEARCH_ROUNDS = 10
-BEAM = 96
-EXPANDED = 24
+BEAM = 160
+EXPANDED = 32
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -55,7 +55,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = flat.field("id").to_numpy()
             worst = flat.field("worst").to_numpy()
             units = flat.field("unit").flatten().to_numpy().reshape(len(ids), -1)
-            near = units @ units.T
+            near = (units @ units.T).astype(float)
             np.fill_diagonal(near, -2)
             a, b = np.nonzero(near > worst[:, None])
             for column, found in zip(out, (ids[a], ids[b], near[a, b])):
@@ -66,15 +66,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  zip(out, (pa.int64(), pa.int64(), pa.float64()))], names=["a", "b", "near"])
 
 
+def _each_once(edges: DataFrame) -> DataFrame:
+    """One row per pair: its nearness, found in several lists, may differ in the last bits."""
+    return edges.groupBy("a", "b").agg(F.max("near").alias("near"))
+
+
 def both_ways(edges: DataFrame, n: int) -> DataFrame:
     """Edges and the n best reverse ones of each vector."""
     back = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "near")
-    return edges.union(_best(back, "a", n, F.desc("near"), F.col("b"))).distinct()
+    return _each_once(edges.union(_best(back, "a", n, F.desc("near"), F.col("b"))))
 
 
 def neighbour_graph(nodes: DataFrame, n: int = NEIGHBOURS, rounds: int = BUILD_ROUNDS) -> DataFrame:
     """(a, b, near): the n nearest found for each of the distinct vectors (id, unit)."""
     size = nodes.count()
+    # Single precision halves what every round ships; final scores don't come from here.
+    nodes = nodes.withColumn("unit", F.col("unit").cast("array<float>"))
     groups = max(1, size // (n + 1))
     starts = [nodes.select("id", "unit", F.lit(-2.0).alias("worst"),
                            F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(groups)).alias("g"))
@@ -84,7 +91,7 @@ def neighbour_graph(nodes: DataFrame, n: int = NEIGHBOURS, rounds: int = BUILD_R
     for _ in range(rounds + 1):
         members = lists.agg(F.collect_list(F.struct("id", "worst", "unit")).alias("members"))
         found = members.select("members").mapInArrow(_compare, "a long, b long, near double")
-        pool = found.distinct() if edges is None else found.union(edges).distinct()
+        pool = _each_once(found if edges is None else found.union(edges))
         before, edges = edges, materialize(_best(pool, "a", n, F.desc("near"), F.col("b")))
         if before is not None:
             fresh = edges.join(before, ["a", "b"], "left_anti").count()
