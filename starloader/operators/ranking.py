@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloader.session import materialize
+
 _PID = "__pid"
 _LOCAL = "__local"
 
@@ -27,8 +29,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     """
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id())
-    local = ranged.withColumn(_LOCAL, F.row_number().over(
-        Window.partitionBy(_PID).orderBy(*order)))
+    # Sampled range bounds can differ when the plan runs twice, so both the rows
+    # and the range sizes come from one written result.
+    local = materialize(ranged.withColumn(_LOCAL, F.row_number().over(
+        Window.partitionBy(_PID).orderBy(*order))))
     sizes = local.groupBy(_PID).agg(F.max(_LOCAL).alias("__n"))
     # One row per range: a table bounded by the partition count.
     offsets = sizes.select(_PID, (F.sum("__n").over(Window.orderBy(_PID)) - F.col("__n"))

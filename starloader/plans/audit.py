@@ -67,7 +67,7 @@ class RunAudit:
         if error is None:
             self._event("end", "SUCCESS")
         else:
-            self._event("end", "FAILED", f"{type(error).__name__}: {error}"[:4000])
+            self._event("end", "FAILED", f"{type(error).__name__}: {error}")
 
     def _flush_steps(self) -> None:
         if self.steps:

@@ -155,10 +155,18 @@ def customer_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_cost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs of equal unit cost per product across extracts (gaps and islands)."""
+    """Runs of equal unit cost per product across extracts (gaps and islands).
+
+    A product that an extract repeats counts once, with the row that the
+    product dimension would take.
+    """
     p = Feeds(spark, tables_dir).product_feed.where(F.col("product_id").isNotNull()) \
         .withColumn("cost", parse_decimal("unit_cost")).where(F.col("cost").isNotNull())
-    w = Window.partitionBy("product_id").orderBy("landed_at", "source_file", "cost")
+    once = Window.partitionBy("product_id", "landed_at").orderBy(*[
+        F.desc_nulls_last(c) for c in ("source_file", "name", "category", "unit_cost",
+                                       "supplier_id", "updated_at")])
+    p = p.withColumn("__row", F.row_number().over(once)).where("__row = 1")
+    w = Window.partitionBy("product_id").orderBy("landed_at")
     starts = p.withColumn("__new", (~F.lag("cost").over(w).eqNullSafe(F.col("cost")))
                           .cast("int"))
     runs = starts.withColumn("__run", F.sum("__new").over(w.rowsBetween(
@@ -357,14 +365,16 @@ WHERE updated_at IS NOT NULL AND NOT (regexp_full_match(trim(updated_at),
 
 PRODUCT_COST_HISTORY_SQL = f"""
 WITH p AS (
-  SELECT product_id, landed_at, source_file,
+  SELECT *,
          CASE WHEN regexp_full_match(trim(unit_cost), {_PLAIN_DECIMAL_SQL})
               THEN TRY_CAST(trim(unit_cost) AS DECIMAL(18,4)) END AS cost
   FROM product_feed WHERE product_id IS NOT NULL),
-c AS (SELECT * FROM p WHERE cost IS NOT NULL),
+c AS (SELECT * FROM p WHERE cost IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY product_id, landed_at
+                                 ORDER BY source_file DESC NULLS LAST, {S.PRODUCT_TIEBREAK_SQL}) = 1),
 marked AS (SELECT *, CASE WHEN lag(cost) OVER w IS NOT DISTINCT FROM cost THEN 0 ELSE 1 END AS s
-           FROM c WINDOW w AS (PARTITION BY product_id ORDER BY landed_at, source_file, cost)),
-runs AS (SELECT *, sum(s) OVER (PARTITION BY product_id ORDER BY landed_at, source_file, cost
+           FROM c WINDOW w AS (PARTITION BY product_id ORDER BY landed_at)),
+runs AS (SELECT *, sum(s) OVER (PARTITION BY product_id ORDER BY landed_at
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
          FROM marked)
 SELECT product_id, min(cost) AS unit_cost, min(landed_at) AS first_seen,

@@ -66,8 +66,12 @@ def customer_dimension_as_of(spark: SparkSession, tables_dir: str,
 
 
 def _delivery_fingerprints(feed: DataFrame) -> DataFrame:
-    """Per landed_at, an order-independent fingerprint of the delivered rows."""
-    content = [c for c in feed.columns if c != "landed_at"]
+    """Per landed_at, an order-independent fingerprint of the delivered customers.
+
+    File names and record positions don't count: the same customers under
+    another name are the same content.
+    """
+    content = [c for c in feed.columns if c not in ("source_file", "record_no", "landed_at")]
     h = F.xxhash64(*[F.col(c) for c in content])
     return feed.groupBy("landed_at").agg(F.sum(h.cast("decimal(38,0)")).alias("h"),
                                          F.count(F.lit(1)).alias("n"))
@@ -211,7 +215,7 @@ SELECT order_id, customer_id, product_id, date_sk, quantity, unit_price, total_a
 CUSTOMER_CHANGES_BETWEEN_SNAPSHOTS_SQL = f"""
 WITH fp AS (
   SELECT landed_at, sum(hash(customer_id, first_name, last_name, email, address, signup_date,
-                             tier, phone, source_file, record_no)) AS h, count(*) AS n
+                             tier, phone)) AS h, count(*) AS n
   FROM customer_feed GROUP BY landed_at),
 newest AS (SELECT * FROM fp ORDER BY landed_at DESC LIMIT 1),
 t1c AS (SELECT max(f.landed_at) AS t1 FROM fp f, newest x
