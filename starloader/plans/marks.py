@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloader.functions.parsing import ntz, parse_mark, parse_timestamp_t
 from starloader.plans import silver as S
+from starloader.plans.ingest import checked_products
 from starloader.sources.tables import Feeds
 
 DEFAULT_MARK = _dt.datetime(1900, 1, 1)
@@ -130,7 +131,7 @@ def bronze_products_incremental(spark: SparkSession, tables_dir: str, as_of=S.DE
                                 run_id: str = "adhoc", ingestion_ts=None) -> DataFrame:
     """The product rows one incremental load appends, with lineage."""
     f = Feeds(spark, tables_dir)
-    batch = incremental_batch(f.product_feed, latest_marks(f.mark_log))
+    batch = incremental_batch(checked_products(f.product_feed), latest_marks(f.mark_log))
     return batch.select(*PRODUCT_COLUMNS[:6], "updated_ts", "source_file", "landed_at",
                         F.lit(run_id).alias("run_id"),
                         ntz(ingestion_ts or as_of).alias("ingestion_ts"))

@@ -28,7 +28,8 @@ from starloader.operators.merge import (assert_unique_keys, check_as_of, fact_up
 from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.plans.audit import MARKS_TABLE, RunAudit, counted, now, setup_metadata
-from starloader.plans.ingest import bronze_customer_rows, bronze_order_rows
+from starloader.plans.ingest import (bronze_customer_rows, bronze_order_rows, checked_products,
+                                     order_records)
 from starloader.plans.marks import incremental_batch, latest_marks, next_marks
 from starloader.session import run_folder
 from starloader.sources.tables import Feeds, TableStore
@@ -91,15 +92,17 @@ class StarJob:
 
     def bronze_orders(self) -> None:
         with self.audit.step("bronze_orders") as c:
-            rows = bronze_order_rows(self.feeds.order_file_lines, self.run_id, self.as_of)
-            rows = self._not_loaded(rows, "bronze_orders", ["source_file"])
+            lines = self._not_loaded(self.feeds.order_file_lines, "bronze_orders",
+                                     ["source_file"])
+            rows = bronze_order_rows(lines, self.run_id, self.as_of)
             m = self._write("bronze_orders", rows, replace=False)
-            c.update(row_count_in=m["rows"], row_count_out=m["rows"])
+            c.update(row_count_in=order_records(lines).count(), row_count_out=m["rows"])
 
     def bronze_products(self) -> None:
         with self.audit.step("bronze_products") as c:
             marks_log = self.feeds.mark_log.unionByName(self.store.read(MARKS_TABLE))
-            batch = incremental_batch(self.feeds.product_feed, latest_marks(marks_log))
+            batch = incremental_batch(checked_products(self.feeds.product_feed),
+                                      latest_marks(marks_log))
             rows = batch.select(*[c_ for c_ in self.feeds.product_feed.columns], "updated_ts",
                                 F.lit(self.run_id).alias("run_id"),
                                 ntz(self.as_of).alias("ingestion_ts"))
@@ -175,18 +178,20 @@ class StarJob:
             src = self.store.read("silver_customers").select(
                 "customer_id", *S.CUSTOMER_TRACKED, "signup_date")
             assert_unique_keys(src, ["customer_id"], "silver_customers")
+            at, before = ntz(self.as_of), 0
             if self.store.exists("dim_customer"):
                 target = self.store.read("dim_customer")
+                before = target.where(F.col("effective_from") == at).count()
                 check_as_of(target, self.as_of)
                 nxt = scd2_apply(target, src, ["customer_id"], S.CUSTOMER_TRACKED,
                                  ["signup_date"], self.as_of)
             else:
                 nxt = scd2_initial(src, ["customer_id", *S.CUSTOMER_TRACKED, "signup_date"],
                                    self.as_of)
-            at = ntz(self.as_of)
             m = self._write("dim_customer", nxt,
                             opened=F.count_if(F.col("effective_from") == at))
-            c.update(row_count_in=m["rows"], row_count_out=m["opened"])
+            # A repeated run keeps the versions that an earlier one opened at this time.
+            c.update(row_count_in=src.count(), row_count_out=m["opened"] - before)
 
     def dim_product(self) -> None:
         with self.audit.step("gold_dim_product") as c:
@@ -198,7 +203,8 @@ class StarJob:
                 # First load: the dimension every landed extract would have built.
                 nxt = G.gold_dim_product(self.feeds.product_feed, self.as_of)
             m = self._write("dim_product", nxt)
-            c.update(row_count_in=m["rows"], row_count_out=m["rows"])
+            c.update(row_count_in=self.store.read("silver_products").count(),
+                     row_count_out=m["rows"])
 
     def facts(self) -> None:
         with self.audit.step("gold_fact_orders") as c:
@@ -212,7 +218,7 @@ class StarJob:
             nxt = fact_upsert(self._facts_now(), self.store.read("fact_orders_batch"),
                               ["order_id"])
             self._write("fact_orders", nxt)
-            c.update(row_count_in=staged["rows"] + o["rows"], row_count_out=staged["rows"],
+            c.update(row_count_in=orders.count(), row_count_out=staged["rows"],
                      quarantined_count=o["rows"])
 
     # ------------------------------------------------------------ run

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloader.operators.ranking import global_row_number
-from starloader.plans import feed_quality, history
+from starloader.plans import audit, feed_quality, history, ingest, pipeline
 from starloader.streaming import jobs
 from starloader.streaming.core import read_batches
 
@@ -78,3 +78,26 @@ def test_global_ranks_are_complete(spark, reuse):
         assert tuple(found) == (3_000_000, 1, 3_000_000)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_drifting_columns_are_named(spark, caplog):
+    lines = [("a.csv", 1, HEADER + ",channel"), ("b.csv", 1, "order_id,status"),
+             ("b.csv", 2, "o9,shipped")]
+    df = spark.createDataFrame(lines, "source_file string, line_no int, line string")
+    assert ingest.bronze_order_rows(df, "r", _day(1)).count() == 0
+    assert any("a.csv" in m and "channel" in m for m in caplog.messages)
+    assert any("b.csv" in m and "rejected" in m and "quantity" in m for m in caplog.messages)
+    with pytest.raises(ingest.SchemaDriftError, match="unit_cost"):
+        ingest.checked_products(spark.range(1).select(F.lit("p").alias("product_id")))
+
+
+def test_a_repeated_run_opens_no_versions(spark, data_root):
+    store = tempfile.mkdtemp(prefix="warehouse-")
+    for run in ("r1", "r2"):
+        job = pipeline.StarJob(spark, os.path.join(data_root, "sf0.001"), store, run_id=run)
+        job.run()
+    steps = {(r.run_id, r.step_name): r for r in job.store.read(audit.STEPS_TABLE).collect()}
+    assert steps["r2", "gold_dim_customer"].row_count_out == 0
+    assert steps["r2", "gold_dim_customer"].row_count_in == job.store.read(
+        "silver_customers").count()
+    assert steps["r2", "gold_fact_orders"].row_count_in == job.store.read("silver_orders").count()
