@@ -186,9 +186,12 @@ def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, the one with the smallest id.
 
-    Rows that repeat the kept id differ in nothing but their text's fine print;
-    one of them stays. Documents without an id have none to compare, so all stay.
+    If several rows carry the kept id, one of them stays. Documents without an
+    id cannot be told apart by it and all stay.
     """
-    found = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(found, "doc_id", "left_semi")
-    return kept.select(*docs.columns)
+    chosen = (near_duplicates(docs).where("doc_id = component_id")
+              .groupBy("doc_id").agg(F.count("*").alias("__rows")))
+    kept = docs.join(chosen, "doc_id")
+    parts = [kept.where("__rows = 1"), kept.where("__rows > 1").dropDuplicates(["doc_id"]),
+             docs.where("doc_id is null")]
+    return reduce(DataFrame.unionByName, [part.select(*docs.columns) for part in parts])

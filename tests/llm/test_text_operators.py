@@ -115,6 +115,15 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(5, text), (7, text), (7, text), (2, "other words here"), (2, "other words here"),
+            (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 2, 5]
+
+
 def test_repetition_measures():
     for text in [None, *ODD, *made_texts(200)]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
