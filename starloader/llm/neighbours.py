@@ -150,18 +150,25 @@ def nearest(rows: DataFrame, is_query: Callable[[Column], Column], k: int, vec_i
     members = materialize(
         _best(ids, "key", k + 1, F.col("vec_id"))
         .join(nodes.select(F.xxhash64("unit").alias("key"), "id"), "key").select("id", "vec_id"))
-    queries = materialize(
-        units.withColumnRenamed("vec_id", "query").where(is_query(F.col("query")))
-        .withColumn("key", F.xxhash64("unit"))
+    # Equal queries have equal neighbours, so each node is searched once.
+    asked = materialize(
+        units.where(is_query(F.col("vec_id")))
+        .select(F.col("vec_id").alias("query_id"), F.xxhash64("unit").alias("key"))
         .join(nodes.select(F.xxhash64("unit").alias("key"), F.col("id").alias("start")), "key")
-        .select("query", "unit", "start"))
-    found = search(queries, nodes, neighbour_graph(nodes))
-    near = _best(found, "query", k + 1, F.desc("near"), F.col("id"))
-    rows_found = near.join(members, "id").where("vec_id <> query")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("near"), "vec_id"))
-    return (rows_found.withColumn("rank", rank).where(F.col("rank") <= k)
-            .select(F.col("query").alias("query_id"), "rank", "vec_id",
-                    F.col("near").alias("score")))
+        .select("query_id", "start"))
+    starts = materialize(nodes.join(asked.select(F.col("start").alias("id")), "id", "left_semi")
+                         .select(F.col("id").alias("query"), "unit", F.col("id").alias("start")))
+    found = search(starts, nodes, neighbour_graph(nodes))
+    near = _best(found, "query", k + 1, F.desc("near"), F.col("id")).join(members, "id")
+    # One more than k, as a query's own row is among them or behind them.
+    lists = (_best(near, "query", k + 1, F.desc("near"), F.col("vec_id")).groupBy("query")
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("near")).alias("far"), "vec_id")))
+                  .alias("found")))
+    others = F.slice(F.filter("found", lambda x: x.vec_id != F.col("query_id")), 1, k)
+    return (asked.join(lists, F.col("start") == F.col("query"))
+            .select("query_id", F.posexplode(others).alias("at", "one"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id",
+                    (-F.col("one.far")).alias("score")))
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
