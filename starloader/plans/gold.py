@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloader.functions.calendar import date_key
+from starloader.functions.parsing import parse_date
 from starloader.operators.calendar import date_dimension
 from starloader.operators.dedup import first_per_time
 from starloader.operators.merge import scd1_replay, scd2_replay
@@ -81,14 +82,42 @@ def gold_dim_product(product_history: DataFrame, as_of=S.DEFAULT_AS_OF) -> DataF
         .select(*DIM_PRODUCT_COLUMNS)
 
 
+def _first_loads(loads: DataFrame) -> DataFrame:
+    """(day, at): the first load on or after each calendar day up to the last load."""
+    per_day = loads.where(F.col("landed_at").isNotNull()).groupBy(
+        F.col("landed_at").cast("date").alias("load_day")).agg(F.min("landed_at").alias("at"))
+    before = F.lag("load_day").over(Window.orderBy("load_day"))
+    since = F.coalesce(F.date_add(before, 1), F.col("load_day"))
+    return per_day.withColumn("since", since).select(
+        F.explode(F.sequence("since", "load_day")).alias("day"), "at")
+
+
+def _when_due(at_load: DataFrame, loads: DataFrame) -> DataFrame:
+    """Move records with a future signup date to the first load on or after that day.
+
+    A record that a newer one replaces before its day never takes effect and goes.
+    """
+    newer = F.lead("landed_at").over(Window.partitionBy("customer_id").orderBy("landed_at"))
+    signup = parse_date("signup_date")
+    future = F.when(signup > F.col("landed_at").cast("date"), signup)
+    # One row per calendar day, so the broadcast stays small at any scale.
+    due = (at_load.withColumn("__newer", newer).withColumn("day", future)
+           .join(F.broadcast(_first_loads(loads)), "day", "left")
+           .withColumn("landed_at", F.coalesce("at", "landed_at")))
+    late = F.coalesce(F.col("landed_at") >= F.col("__newer"), F.lit(False))
+    return due.where(~late).select(*at_load.columns)
+
+
 def customer_states(customer_history: DataFrame) -> DataFrame:
-    """Per customer and load (landed_at): the silver row it had then, if valid.
+    """Per customer and load (landed_at): the silver row it had from then on, if valid.
 
-    Each record is judged at the load where it arrives (as_of = landed_at).
+    Loads judge all records landed so far, so one with a future signup date
+    enters at the first load after it, even if nothing is delivered anew.
     """
     at_load = first_per_time(customer_history, "customer_id", "landed_at",
                              ["source_file", "record_no"])
-    return S.valid(S.tag_customers(at_load, as_of_column="landed_at"))
+    return S.valid(S.tag_customers(_when_due(at_load, customer_history),
+                                   as_of_column="landed_at"))
 
 
 def gold_dim_customer(customer_history: DataFrame) -> DataFrame:

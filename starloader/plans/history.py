@@ -12,6 +12,7 @@ from starloader.operators.merge import changed, scd2_apply, upsert
 from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.plans.star import Star
+from starloader.sources.tables import Feeds
 
 DEFAULT_CUTOFF = _dt.datetime(2025, 6, 1)
 
@@ -26,6 +27,17 @@ def tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).alias("moves"))
 
 
+def customer_dimension_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type-2 customer history from deliveries that hold only changes.
+
+    Customers registered ahead enter at the first load on or after their signup
+    date. Of several changes in one delivery, the one with the greatest number counts.
+    """
+    changes = Feeds(spark, tables_dir).customer_updates
+    return G.gold_dim_customer(changes.withColumnRenamed("change_id", "record_no")
+                               .withColumn("source_file", F.lit(None).cast("string")))
+
+
 def scd2_violations(dim: DataFrame, keys: list[str], tracked: list[str]) -> DataFrame:
     """One row per key and violated type-2 law (none for a correct history)."""
     w = Window.partitionBy(*keys).orderBy("effective_from")
@@ -159,6 +171,28 @@ def product_dimension_incremental_load(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- reference SQL
 # Standalone SQL (DuckDB dialect) over the landed tables.
 
+# Judges every customer's newest record anew at every load.
+CUSTOMER_DIMENSION_FROM_CHANGES_SQL = f"""
+WITH kept AS (
+  SELECT * EXCLUDE (landed_at, load_time, rn), load_time AS landed_at FROM (
+    SELECT u.*, load_time, row_number() OVER (PARTITION BY load_time, customer_id
+                                              ORDER BY u.landed_at DESC, change_id DESC) AS rn
+    FROM (SELECT DISTINCT landed_at AS load_time FROM customer_updates) l
+    JOIN customer_updates u ON u.landed_at <= load_time WHERE customer_id IS NOT NULL)
+  WHERE rn = 1),
+states AS (WITH {S.customer_tags_sql("CAST(landed_at AS DATE)")}),
+marked AS (
+  SELECT *, struct_pack(first_name, last_name, email, city, country, tier) AS now,
+         lag(now) OVER w AS prev, row_number() OVER w AS pos
+  FROM states WHERE quarantine_reason = ''
+  WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at))
+SELECT customer_id, first_name, last_name, email, city, country, tier, signup_date,
+       landed_at AS effective_from, lead(landed_at) OVER v AS effective_to,
+       lead(landed_at) OVER v IS NULL AS is_current
+FROM marked WHERE pos = 1 OR prev IS DISTINCT FROM now
+WINDOW v AS (PARTITION BY customer_id ORDER BY landed_at)
+"""
+
 TIER_TRANSITIONS_SQL = f"""
 WITH d AS ({G.GOLD_DIM_CUSTOMER_SQL}),
 seq AS (SELECT lag(tier) OVER w AS from_tier, tier AS to_tier, row_number() OVER w AS pos

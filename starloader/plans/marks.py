@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from starloader.functions.parsing import ntz, parse_mark, parse_timestamp_t
 from starloader.plans import silver as S
+from starloader.plans.audit import MARKS_TABLE
 from starloader.plans.ingest import checked_products
-from starloader.sources.tables import Feeds
+from starloader.session import run_folder
+from starloader.sources.tables import Feeds, TableStore
 
 DEFAULT_MARK = _dt.datetime(1900, 1, 1)
 PRODUCT_COLUMNS = ["product_id", "name", "category", "unit_cost", "supplier_id", "updated_at",
@@ -64,15 +66,17 @@ def store_of(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r"^([^/]+/[^/]+)/", 1)
 
 
-def product_loads_replay(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
-                         ) -> DataFrame:
+def product_loads_replay(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
+                         warehouse: str | None = None) -> DataFrame:
     """Rows each incremental load would take, replaying every extract in order.
 
     With the mark starting at 1900-01-01 and moving to the greatest selected
     value not after ``as_of``, the mark before load k equals the running
     maximum, over earlier extracts, of each extract's greatest value not after
     ``as_of``. So the replay is one window over the extracts of each store
-    (one row per extract), joined back to the rows.
+    (one row per extract), joined back to the rows. The selected rows are
+    written to ``bronze_products`` in ``warehouse`` (by default a fresh folder),
+    and then one mark per load that selected any.
     """
     p = Feeds(spark, tables_dir).product_feed \
         .withColumn("updated_ts", parse_timestamp_t("updated_at")) \
@@ -87,8 +91,19 @@ def product_loads_replay(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_A
                             F.greatest(F.coalesce(before, ntz(DEFAULT_MARK)), ntz(DEFAULT_MARK))
                             .alias("mark_before"))
     j = p.join(loads, ["store", "source_file", "landed_at"])
-    return j.where(F.col("updated_ts") > F.col("mark_before")).select(
+    selected = j.where(F.col("updated_ts") > F.col("mark_before")).select(
         *PRODUCT_COLUMNS[:6], "updated_ts", "source_file", "landed_at", "load_no", "mark_before")
+    store = TableStore(spark, warehouse or run_folder(spark, "replay"))
+    store.append("bronze_products", selected)
+    loaded = store.read("bronze_products")
+    store.append(MARKS_TABLE, loaded.groupBy(
+        store_of(F.col("source_file")).alias("source_name"), "load_no", "landed_at",
+        "mark_before")
+        .agg(F.max(F.when(F.col("updated_ts") <= cap, F.col("updated_ts"))).alias("newest"))
+        .select("source_name", F.date_format(F.greatest("newest", "mark_before"),
+                                             "yyyy-MM-dd HH:mm:ss").alias("last_watermark"),
+                F.col("landed_at").alias("updated_at")))
+    return loaded
 
 
 def watermark_gaps(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:

@@ -151,8 +151,10 @@ class StarJob:
         self._silver("silver_orders", self.order_history(),
                      lambda df: S.silver_orders(df, self.as_of),
                      "silver_orders", "quarantine_orders")
-        cust = self.store.read("bronze_customers", merge_schema=True) \
-            .drop("run_id", "ingestion_ts")
+        cust = self.feeds.customer_feed
+        if self.store.exists("bronze_customers"):
+            cust = self.store.read("bronze_customers", merge_schema=True) \
+                .drop("run_id", "ingestion_ts")
         self._silver("silver_customers", cust, lambda df: S.silver_customers(df, self.as_of),
                      "silver_customers", "quarantine_customers")
         prod = self.feeds.product_feed
@@ -193,12 +195,14 @@ class StarJob:
             # A repeated run keeps the versions that an earlier one opened at this time.
             c.update(row_count_in=src.count(), row_count_out=m["opened"] - before)
 
-    def dim_product(self) -> None:
+    def dim_product(self, replay: bool = True) -> None:
+        """``replay`` lets a first load build what all landed extracts would have left."""
         with self.audit.step("gold_dim_product") as c:
-            if self.store.exists("dim_product"):
+            if self.store.exists("dim_product") or not replay:
                 src = self.store.read("silver_products").select(*G.DIM_PRODUCT_COLUMNS)
                 assert_unique_keys(src, ["product_id"], "silver_products")
-                nxt = upsert(self.store.read("dim_product"), src, ["product_id"])
+                nxt = (upsert(self.store.read("dim_product"), src, ["product_id"])
+                       if self.store.exists("dim_product") else src)
             else:
                 # First load: the dimension every landed extract would have built.
                 nxt = G.gold_dim_product(self.feeds.product_feed, self.as_of)
@@ -249,6 +253,32 @@ def star_schema_refresh(spark: SparkSession, tables_dir: str, run_id: str = G.DE
     return StarJob(spark, tables_dir, wh, run_id, as_of).run()
 
 
+def gold_steps_rerun_log(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
+                         warehouse: str | None = None) -> DataFrame:
+    """The step log of two runs of the gold steps on the same silver tables.
+
+    It shows that a repeated run opens no versions and leaves every count as it was.
+    """
+    wh = warehouse or run_folder(spark, "warehouse")
+    before = StarJob(spark, tables_dir, wh, "silver", as_of)
+    setup_metadata(before.store)
+    before.audit.start()
+    before.silver()
+    before.audit.end()
+    for run in ("1", "2"):
+        job = StarJob(spark, tables_dir, wh, run, as_of)
+        job.audit.start()
+        job.dim_date()
+        job.dim_customer()
+        job.dim_product(replay=False)
+        job.facts()
+        job.audit.end()
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c)
+              for c in ("row_count_in", "row_count_out", "quarantined_count")]
+    return before.store.read("pipeline_run_steps").where(F.col("run_id").isin("1", "2")).select(
+        F.col("run_id").cast("int").alias("run_no"), "step_name", *counts)
+
+
 def backfill_late_files(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
                         warehouse: str | None = None) -> DataFrame:
     """Facts and revenue per calendar day after a run that includes late files."""

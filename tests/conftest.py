@@ -18,8 +18,8 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-FEEDS = ["order_feed", "order_file_lines", "customer_feed", "product_feed", "run_log",
-         "step_log", "mark_log"]
+FEEDS = ["order_feed", "order_file_lines", "customer_feed", "customer_updates", "product_feed",
+         "run_log", "step_log", "mark_log"]
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloader.operators.ranking import global_row_number
-from starloader.plans import audit, feed_quality, history, ingest, pipeline
+from starloader.plans import audit, corrections, feed_quality, history, ingest, pipeline
 from starloader.streaming import jobs
 from starloader.streaming.core import read_batches
 
@@ -101,3 +101,29 @@ def test_a_repeated_run_opens_no_versions(spark, data_root):
     assert steps["r2", "gold_dim_customer"].row_count_in == job.store.read(
         "silver_customers").count()
     assert steps["r2", "gold_fact_orders"].row_count_in == job.store.read("silver_orders").count()
+
+
+def test_change_feed_follows_corrections(spark):
+    schema = ("order_id string, customer_id string, product_id string, order_date string, "
+              "quantity string, unit_price string, status string, discount_code string, "
+              "source_file string, file_line int, landed_at timestamp_ntz")
+    # Quantities by landing; 0 is quarantined.
+    loads = {"a": [(1, "2"), (2, "02"), (3, "3"), (4, "0"), (5, "x"), (6, "3")], "b": [(2, "0")],
+             None: [(1, "1")]}
+    rows = [(key, "c", "p", "2025-01-01", n, "1.5", "shipped", None, "f", 2, _day(d))
+            for key, states in loads.items() for d, n in states]
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.createDataFrame(rows + rows[:1], schema).write.parquet(f"{folder}/order_feed.parquet")
+    got = corrections.silver_orders_change_feed(spark, folder).orderBy("landed_at").collect()
+    assert [(r.order_id, r.landed_at.day, r.change, r.quantity) for r in got] == [
+        ("a", 1, "insert", 2), ("a", 3, "update", 3), ("a", 4, "delete", 3), ("a", 6, "insert", 3)]
+
+
+def test_gold_steps_repeat_their_counts(spark, data_root):
+    log = pipeline.gold_steps_rerun_log(spark, os.path.join(data_root, "sf0.001")).collect()
+    steps = {(r.run_no, r.step_name): tuple(r)[2:] for r in log}
+    assert len(log) == len(steps) == 8
+    first = steps.pop((1, "gold_dim_customer"))
+    assert first[0] == first[1] > 0
+    assert steps.pop((2, "gold_dim_customer")) == (first[0], 0, 0)
+    assert all(steps[1, name] == steps[2, name] for _, name in steps)
