@@ -12,6 +12,7 @@ import os
 
 import pytest
 
+from starloader.operators import ranking
 from starloader.plans import approx, runs, sales, star
 
 
@@ -35,9 +36,13 @@ def test_dimension_replay_reduces_per_load_before_the_shuffle(spark, tables):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_global_rank_is_range_partitioned(spark, tables):
-    plan = _executed_plan(sales.rfm_segments(spark, tables))
-    assert "rangepartitioning" in plan.lower()
+def test_global_rank_is_range_partitioned(spark, tables, monkeypatch):
+    # The numbered ranges are written first, so their plan is the one to look at.
+    plans, write = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize",
+                        lambda df: plans.append(_executed_plan(df)) or write(df))
+    sales.rfm_segments(spark, tables)
+    assert plans and all("rangepartitioning" in plan.lower() for plan in plans)
 
 
 def test_known_keys_are_broadcast_when_small(spark, tables):
