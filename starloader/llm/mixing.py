@@ -11,96 +11,106 @@ and a rate is an expression over the probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.llm.texts import documents, labelled_sample, once, quoted
 from starloader.session import materialize
 
-MARKERS_EACH = 8
+WORDS = r"\p{L}+|[^\p{L}\s]+"
+BEGINNINGS = (5, 7)
+BUCKETS = 1 << 16
+RIDGE = 3e-5
+STEPS = 50
 TARGETS = {"good": 0.92, "poor": 0.05, "toxic": 0.03}
 ROUNDS = 30
 CLOSE = 1e-3
 
 
+def _with_features(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, a unit vector of the hashed words that a text has.
+
+    Words are runs of letters, in any language, or of other characters. Their
+    beginnings, which inflected forms share, count too, and so does the share
+    of distinct words. A null text counts as an empty one.
+    """
+    words = F.regexp_extract_all(F.lower(F.coalesce(quoted(text), F.lit(""))), F.lit(WORDS),
+                                 F.lit(0))
+
+    def described(found: Column) -> Column:
+        return once(F.array_distinct(found), lambda distinct: F.concat(
+            distinct,
+            *[F.transform(F.filter(distinct, lambda w: F.length(w) >= size), _beginning(size))
+              for size in BEGINNINGS],
+            F.array(F.concat(F.lit("distinct "), F.floor(
+                10 * F.size(distinct) / F.greatest(F.size(found), F.lit(1))).cast("string")))))
+
+    hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="__words", outputCol="__hashed")
+    unit = Normalizer(inputCol="__hashed", outputCol=name)
+    found = docs.withColumn("__words", once(words, described))
+    return unit.transform(hashed.transform(found)).drop("__words", "__hashed")
+
+
+def _beginning(size: int) -> Callable[[Column], Column]:
+    return lambda word: F.concat(F.substring(word, 1, size), F.lit(" "))
+
+
 @dataclass
 class DomainModel:
-    """Naive Bayes over the presence of marker words."""
+    """Logistic regression over hashed words; without a classifier there is one domain."""
 
     domains: list[str]
-    prior: np.ndarray
-    markers: list[str]
-    present: np.ndarray = field(repr=False)
+    classifier: LogisticRegressionModel | None = None
 
     def with_posteriors(self, docs: DataFrame, text: str = "text",
                         name: str = "posterior") -> DataFrame:
         """Add ``name``, the probability of each of ``domains``, as an array.
 
-        A null text counts as one without any marker.
+        Words never seen in learning are no evidence: a text of only such words
+        gets about the domains' shares of all labelled documents.
         """
-        flags = F.array(*[F.coalesce(quoted(text).contains(m), F.lit(False))
-                          for m in self.markers])
-        shifts = np.log(self.present) - np.log1p(-self.present)
-        base = np.log(self.prior) + np.log1p(-self.present).sum(axis=1)
-        several = range(len(self.domains))
-
-        def logs(flag: Column) -> Column:
-            return F.array(*[sum((F.when(flag[j], float(shift)).otherwise(0.0)
-                                  for j, shift in enumerate(shifts[k])), F.lit(float(base[k])))
-                             for k in several])
-
-        def odds(log: Column) -> Column:
-            return F.array(*[F.exp(log[k] - F.array_max(log)) for k in several])
-
-        def shares(odd: Column) -> Column:
-            total = sum((odd[k] for k in several), F.lit(0.0))
-            return F.array(*[odd[k] / total for k in several])
-
-        return docs.withColumn(name, once(flags, lambda f: once(
-            logs(f), lambda log: once(odds(log), shares))))
+        if self.classifier is None:
+            return docs.withColumn(name, F.array(F.lit(1.0)))
+        found = self.classifier.transform(_with_features(docs, text, "__features"))
+        return (found.withColumn(name, vector_to_array("__probability"))
+                .drop("__features", "__probability"))
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 domain: str = "domain", per_domain: int = 2000) -> DomainModel:
     """Learn domains from a bounded sample: ``per_domain`` distinct texts of each.
 
-    Markers are words whose share of documents differs most between one domain
-    and the rest. Priors come from all labelled documents.
+    Samples are weighted so that each domain counts as often as it has labelled documents.
     """
     keyed = docs.select(doc_id, F.xxhash64(text).alias("key"))
     known = keyed.join(labels.where(F.col(domain).isNotNull())
                        .select(doc_id, F.col(domain).alias("label")), doc_id)
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     domains = sorted(sizes)
-    if not domains:
-        return DomainModel(["unknown"], np.ones(1), [], np.zeros((1, 0)))
+    if len(domains) < 2:
+        return DomainModel(domains or ["unknown"])
     chosen = labelled_sample(known, "label", "key", per_domain)
-    sample = materialize(
-        docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
-        .join(F.broadcast(chosen), "key").dropDuplicates(["label", "key"]))
-    taken = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    words = sample.select("label", F.explode(F.array_distinct(F.split("text", r"\s+")))
-                          .alias("word")).where(F.length("word") >= 3)
-    counts = words.groupBy("word").pivot("label", domains).count().fillna(0)
-    markers: list[str] = []
-    for one in domains:
-        share = F.col(f"`{one}`") / taken.get(one, 1)
-        others = [F.col(f"`{d}`") / taken.get(d, 1) for d in domains if d != one]
-        rest = F.greatest(*others) if len(others) > 1 else (others or [F.lit(0.0)])[0]
-        best = counts.orderBy((share - rest).desc(), "word").limit(MARKERS_EACH)
-        markers += [r["word"] for r in best.collect() if r["word"] not in markers]
-    shares = {r["label"]: r for r in sample.groupBy("label").agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.col("text").contains(m)).alias(f"m{j}") for j, m in enumerate(markers)])
-        .collect()}
-    present = np.array([[(shares[d][f"m{j}"] + 1) / (shares[d]["n"] + 2)
-                         for j in range(len(markers))] for d in domains])
-    prior = np.array([sizes[d] for d in domains], float)
-    return DomainModel(domains, prior / prior.sum(), markers, present)
+    sample = (docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+              .join(F.broadcast(chosen), "key").dropDuplicates(["label", "key"]))
+    rows = materialize(_with_features(sample, "text", "__features").select("label", "__features"))
+    taken = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    numbers = F.create_map(*[F.lit(x) for i, d in enumerate(domains) for x in (d, float(i))])
+    weights = F.create_map(*[F.lit(x) for d in domains for x in (d, sizes[d] / taken[d])])
+    learner = LogisticRegression(
+        featuresCol="__features", labelCol="number", weightCol="weight", family="multinomial",
+        regParam=RIDGE, standardization=False, maxIter=STEPS, probabilityCol="__probability",
+        rawPredictionCol="", predictionCol="__prediction")
+    model = learner.fit(rows.select("__features", numbers[F.col("label")].alias("number"),
+                                    weights[F.col("label")].alias("weight"))
+                        .coalesce(docs.sparkSession.sparkContext.defaultParallelism))
+    return DomainModel(domains, model.setPredictionCol(""))
 
 
 @dataclass

@@ -61,6 +61,22 @@ def test_rates_meet_targets(spark):
     assert got[0] >= 0 and np.allclose(got[1:], wanted, rtol=0.02)
 
 
+def test_clean_documents_stay_in_every_language(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    docs, labels = mixing.documents(spark, tables), mixing.quality_domains(spark, tables)
+    model = mixing.fit_domains(docs, labels.where("doc_id % 3 <> 1"))
+    held = model.with_posteriors(docs.join(labels.where("doc_id % 3 = 1"), "doc_id"))
+    best = F.array_position("posterior", F.array_max("posterior"))
+    domains = F.array(*[F.lit(d) for d in model.domains])
+    rows = held.select("lang", "domain", domains[(best - 1).cast("int")].alias("found")).collect()
+    for lang in ("de", "en", "es", "fr"):
+        good = [r.found == "good" for r in rows if r.lang == lang and r.domain == "good"]
+        assert len(good) > 90 and sum(good) >= 0.95 * len(good)
+    for domain in ("poor", "toxic"):
+        found = [r.found == domain for r in rows if r.domain == domain]
+        assert sum(found) >= 0.5 * len(found)
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(8, 16))
