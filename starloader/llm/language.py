@@ -146,6 +146,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go."""
-    found = identify(docs, fit_languages(docs), keep=docs.columns)
+    """Documents in which a language can be told; those without any letter go.
+
+    If there are no labelled texts to learn languages from, all others stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, keep=docs.columns)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)

@@ -148,6 +148,16 @@ def test_language_of_held_out_texts(spark, data_root, odd_docs):
     assert language.fit([]).predict(["word"]) == (["und"], [0.0])
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "été", None), (3, "12 + 3", None), (4, "", None),
+            (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+    long = docs.withColumn("lang", F.lit("en")).withColumn("text", F.repeat("text", 20_001))
+    assert {r.doc_id for r in language.keep_identified(spark, long, "").collect()} == {1, 2}
+
+
 def test_toxicity_of_held_out_texts(spark, data_root):
     found = toxicity.document_toxicity(spark, f"{data_root}/sf0.1")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").select("doc_id", "toxic")
