@@ -23,8 +23,14 @@ ADDRESS = (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|
            r"(?![\d]|\.\d)")
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
-PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, CARD])
+# Numbers between single blanks or hyphens, up to the next other kind of match: any of
+# them, or several in a row, can be a card number.
+NUMBERS = (r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?!\w)"
+           rf"(?:[ -](?!{EMAIL}|{ADDRESS}|{DATE}|{PHONE})\d++(?!\w))*+")
+PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, NUMBERS])
+CARD_DIGITS = (13, 19)
+# How card numbers are usually written: in one piece, or in groups of 4-4-4-4 or 4-6-5.
+CARD_SHAPE = r"^[ -]?(\d+|\d{4}([ -]\d{4}){3}([ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})$"
 
 # Days from 1900-01-01 to 2099-12-31: 73,049 = 17 * 4,297.
 _FIRST_DAY, _DAY_FACTORS = "1900-01-01", (17, 4297)
@@ -90,8 +96,52 @@ def _card(found: Column, key: str) -> Column:
         return once(body, lambda p: F.concat(
             p, ((10 - luhn_sum(F.concat(p, F.lit("0"))) % 10) % 10).cast("string")))
 
-    return once(F.regexp_replace(found, r"\D", ""), lambda digits: F.when(
-        luhn_sum(digits) % 10 == 0, _embedded(found, changed(digits))).otherwise(found))
+    return once(F.regexp_replace(found, r"\D", ""), lambda d: _embedded(found, changed(d)))
+
+
+def _cards(found: Column, key: str) -> Column:
+    """Replaces the card numbers among ``found``, one or more numbers in a row.
+
+    Any numbers in a row that have a card's length and pass the Luhn check are
+    one. Where such rows overlap, the usual ways to write a card go first, then
+    the longest.
+    """
+    least, most = CARD_DIGITS
+
+    def best_from(numbers: Column, i: Column) -> Column:
+        """(rank, size, text) of the best card that begins with number i; rank 0 if none."""
+        def ending(size: Column) -> Column:
+            row = F.array_join(F.slice(numbers, i, size), "")
+            return once(row, lambda text: once(F.regexp_replace(text, r"\D", ""), lambda d: F.struct(
+                F.when(~F.length(d).between(least, most), 0).when(luhn_sum(d) % 10 != 0, 0)
+                .otherwise(F.length(d) + F.when(text.rlike(CARD_SHAPE), 100).otherwise(0))
+                .alias("rank"), size.alias("size"), text.alias("text"))))
+
+        sizes = F.sequence(F.lit(1), F.least(F.lit(most), F.size(numbers) - i + 1))
+        return F.array_max(F.transform(sizes, ending))
+
+    def chosen(best: Column) -> Column:
+        """The text of each number or card in turn."""
+        def step(state: Column, i: Column) -> Column:
+            one = best[i - 1]
+            better = F.exists(F.slice(best, i + 1, one["size"] - 1),
+                              lambda other: other["rank"] > one["rank"])
+            card = (one["rank"] > 0) & ~better
+            return F.when(i < state["next"], state).otherwise(F.struct(
+                (i + F.when(card, one["size"]).otherwise(1)).alias("next"),
+                F.concat(state["text"], F.when(card, _card(one["text"], key))
+                         .otherwise(one["number"])).alias("text")))
+
+        start = F.struct(F.lit(1).alias("next"), F.lit("").alias("text"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(best)), start, step)["text"]
+
+    def replaced(numbers: Column) -> Column:
+        return once(F.transform(F.sequence(F.lit(1), F.size(numbers)), lambda i: once(
+            best_from(numbers, i), lambda b: F.struct(
+                b["rank"].alias("rank"), b["size"].alias("size"), b["text"].alias("text"),
+                numbers[i - 1].alias("number")))), chosen)
+
+    return once(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), replaced)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -143,7 +193,7 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(found.rlike(f"^{ADDRESS}$"), _address(found, key))
             .when(found.rlike(f"^{DATE}$"), _date(found, key))
             .when(found.rlike(f"^{PHONE}$"), _phone(found, key))
-            .otherwise(_card(found, key)))
+            .otherwise(_cards(found, key)))
 
 
 def pseudonymise(docs: DataFrame, text: str = "text", key: str = DEFAULT_KEY) -> DataFrame:

@@ -38,6 +38,29 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert other[1] != found[1]
 
 
+def test_cards_next_to_other_numbers(spark):
+    # Invented card numbers that pass the Luhn check, between other numbers.
+    plain, spaced, short = "4918187128635271", "4918 1871 2863 5271", "3782-822463-10005"
+    forms = ["{}", "{} 123", "{}-12", "7 {}", "12 {} 345", "1234 {}", "{} 2027 1234", "{} 12a",
+             "12 34 56 78 {} 1", "{} 578-555-6437", "{} 10.20.30.40"]
+    texts = [f.format(card) for f in forms for card in (plain, spaced, short)]
+    texts += [f"{plain} {spaced}", f"{spaced} {spaced}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs, key="k").collect()}
+    alone = dict(zip((plain, spaced, short), (found[i] for i in range(3))))
+    assert all(luhn(re.sub(r"\D", "", new)) and new != old for old, new in alone.items())
+    for i, text in enumerate(texts):
+        want = text
+        for old, new in alone.items():
+            want = want.replace(old, new)
+        if "578-555" in text or "10.20" in text:  # the other value is replaced as well
+            assert found[i].startswith(want.rsplit(" ", 1)[0] + " ") and found[i] != want
+        else:
+            assert found[i] == want
+    rest = spark.createDataFrame([("1 2 3 " * 5000,)], "text string")
+    assert len(pseudonyms.pseudonymise(rest).first().text) == 30_000
+
+
 def test_the_network_is_a_permutation(spark):
     pairs = spark.range(17 * 43).select(F.floor(F.col("id") / 43).alias("x"),
                                         (F.col("id") % 43).alias("y"))
