@@ -158,6 +158,13 @@ def components(edges: DataFrame) -> DataFrame:
             .union(roots.select("node", F.col("node").alias("root"))))
 
 
+def _with_roots(nodes: DataFrame, radius: int) -> DataFrame:
+    """Add ``root``, equal for all fingerprints that links connect, to ``nodes``."""
+    joined = components(near_pairs(nodes.select("fingerprint"), radius))
+    return nodes.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words_each: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """(doc_id, fingerprint, component_id) per document.
@@ -169,9 +176,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     printed = materialize(fingerprints(docs, text, words_each, keep=[doc_id]))
     nodes = materialize(printed.groupBy("fingerprint").agg(F.min(doc_id).alias("first_id")))
-    joined = components(near_pairs(nodes.select("fingerprint"), radius))
-    linked = nodes.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = _with_roots(nodes, radius)
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = linked.join(smallest, "root").select("fingerprint", "component_id")
     return printed.join(classes, "fingerprint").select(doc_id, "fingerprint", "component_id")
@@ -186,12 +191,20 @@ def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, the one with the smallest id.
 
-    If several rows carry the kept id, one of them stays. Documents without an
-    id cannot be told apart by it and all stay.
+    A document without an id stays only if its whole group has none. Rows are
+    told apart by id and text, so unrelated texts may share an id; of rows that
+    are equal in both, one stays.
     """
-    chosen = (near_duplicates(docs).where("doc_id = component_id")
-              .groupBy("doc_id").agg(F.count("*").alias("__rows")))
-    kept = docs.join(chosen, "doc_id")
-    parts = [kept.where("__rows = 1"), kept.where("__rows > 1").dropDuplicates(["doc_id"]),
-             docs.where("doc_id is null")]
+    keyed = docs.withColumn("__key", F.xxhash64("text"))
+    rows = (fingerprints(keyed, keep=["doc_id", "__key"])
+            .groupBy("fingerprint", "doc_id", "__key").agg(F.count("*").alias("__rows")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__key", "__rows"))
+    nodes = materialize(rows.groupBy("fingerprint").agg(first.alias("first")))
+    chosen = (_with_roots(nodes, RADIUS).groupBy("root").agg(F.min("first").alias("first"))
+              .select(F.col("first.doc_id").alias("__id"),
+                      F.col("first.__key").alias("__text"), "first.__rows"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__text"))
+    kept = keyed.join(chosen, same)
+    parts = [kept.where("__rows = 1"),
+             kept.where("__rows > 1").dropDuplicates(["doc_id", "__key"])]
     return reduce(DataFrame.unionByName, [part.select(*docs.columns) for part in parts])

@@ -121,7 +121,15 @@ def test_one_of_each_group_stays(spark):
             (None, text)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = simhash.keep_one_of_each(spark, docs, "").collect()
-    assert sorted((r.doc_id or 0) for r in kept) == [0, 2, 5]
+    assert sorted((r.doc_id or 0) for r in kept) == [2, 5]
+
+
+def test_each_group_keeps_a_text_whatever_its_ids(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "blue", "green"))
+    rows = [(1, a), (2, a), (1, b), (3, b), (None, c), (None, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, a), (1, b), (None, c)} and len(kept) == 3
 
 
 def test_repetition_measures():
