@@ -74,6 +74,16 @@ def fact_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(source.select(*target.columns))
 
 
+def changed_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
+                 compared: Sequence[str]) -> DataFrame:
+    """Source rows that are new to the target or differ from it in ``compared``, NULL-safely."""
+    stored = target.select(*keys, *compared).withColumn(_PRESENT, F.lit(True)).alias("t")
+    s = source.alias("s")
+    return (s.join(stored, on=list(keys), how="left")
+            .where(F.col(f"t.{_PRESENT}").isNull() | changed("s", "t", compared))
+            .select(*[c if c in keys else f"s.{c}" for c in source.columns]))
+
+
 # ---------------------------------------------------------------- type 2
 
 SCD2_VALIDITY = ["effective_from", "effective_to", "is_current"]

@@ -63,13 +63,13 @@ class RunAudit:
         self._event("start", "RUNNING")
 
     def end(self, error: BaseException | None = None) -> None:
-        self._flush_steps()
+        self.flush_steps()
         if error is None:
             self._event("end", "SUCCESS")
         else:
             self._event("end", "FAILED", f"{type(error).__name__}: {error}")
 
-    def _flush_steps(self) -> None:
+    def flush_steps(self) -> None:
         if self.steps:
             df = self.store.spark.createDataFrame(
                 [tuple(s[k] for k in ("run_id", "step_name", "row_count_in", "row_count_out",

@@ -26,6 +26,16 @@ def order_states(order_feed: DataFrame, as_of=S.DEFAULT_AS_OF) -> DataFrame:
     return S.tag_orders(first_per_time(order_feed, "order_id", "landed_at", _RECENCY), as_of)
 
 
+def _moves(order_feed: DataFrame, as_of) -> DataFrame:
+    """(order_id, landed_at, now, before): what each landing changed in the valid orders."""
+    landed = order_feed.where(F.col("landed_at").isNotNull())
+    w = Window.partitionBy("order_id").orderBy("landed_at")
+    row = F.when(F.expr(_VALID), F.struct(*_FOLLOWED))
+    return (order_states(landed, as_of).select("order_id", "landed_at", row.alias("now"))
+            .withColumn("before", F.lag("now").over(w))
+            .where(~F.col("now").eqNullSafe(F.col("before"))))
+
+
 def silver_orders_change_feed(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF
                               ) -> DataFrame:
     """Insertions, updates and deletions that each landing causes in the valid silver orders.
@@ -33,19 +43,112 @@ def silver_orders_change_feed(spark: SparkSession, tables_dir: str, as_of=S.DEFA
     Downstream systems follow the table by applying them in landing order. A
     quarantined correction deletes the order's row; equal values change nothing.
     """
-    landed = Feeds(spark, tables_dir).order_feed.where(F.col("landed_at").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("landed_at")
-    row = F.when(F.expr(_VALID), F.struct(*_FOLLOWED))
-    states = order_states(landed, as_of).select("order_id", "landed_at", row.alias("now"))
-    moves = states.withColumn("before", F.lag("now").over(w))
     now, before = F.col("now"), F.col("before")
     change = (F.when(before.isNull(), "insert").when(now.isNull(), "delete").otherwise("update"))
-    return (moves.where(~now.eqNullSafe(before))
+    return (_moves(Feeds(spark, tables_dir).order_feed, as_of)
             .select("order_id", "landed_at", change.alias("change"),
                     F.coalesce(now, before).alias("row"))
             .select("order_id", "landed_at", "change", "row.*"))
 
 
+DAILY_TOTALS = "daily_revenue_totals"
+_TOTALS_SCHEMA = "order_date date, orders bigint, revenue decimal(38,2), landed_at timestamp_ntz"
+
+
+def daily_changes(order_feed: DataFrame, as_of=S.DEFAULT_AS_OF) -> DataFrame:
+    """(landed_at, order_date, orders_change, revenue_change) that differ from zero.
+
+    A changed order takes back its old value on its old day and adds the new one.
+    """
+    def entry(side: str, sign: int) -> Column:
+        amount = F.coalesce(f"{side}.total_amount", F.lit(0)).cast("decimal(38,2)") * sign
+        return F.when(F.col(side).isNotNull(), F.struct(
+            F.col(f"{side}.order_date").alias("order_date"), F.lit(sign).alias("n"),
+            amount.cast("decimal(38,2)").alias("amount")))
+
+    entries = F.filter(F.array(entry("before", -1), entry("now", 1)), lambda e: e.isNotNull())
+    return (_moves(order_feed, as_of).select("landed_at", F.inline(entries))
+            .groupBy("landed_at", "order_date")
+            .agg(F.sum("n").alias("orders_change"),
+                 F.sum("amount").cast("decimal(38,2)").alias("revenue_change"))
+            .where("orders_change <> 0 or revenue_change <> 0"))
+
+
+def add_to_daily_totals(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Bring the stored daily totals up to date and return each total a landing changed.
+
+    ``changes`` come from :func:`daily_changes`, for landings later than those
+    added before. Only the days they touch are read from the stored table and
+    written, as a batch of changes over it.
+    """
+    stored = store.read(DAILY_TOTALS, _TOTALS_SCHEMA)
+    w = Window.partitionBy("order_date").orderBy("landed_at") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    old = stored.select("order_date", F.col("orders").alias("__orders"),
+                        F.col("revenue").alias("__revenue"))
+    history = materialize(changes.join(old, "order_date", "left").select(
+        "landed_at", "order_date",
+        (F.coalesce("__orders", F.lit(0)) + F.sum("orders_change").over(w)).alias("orders"),
+        (F.coalesce("__revenue", F.lit(0)) + F.sum("revenue_change").over(w))
+        .cast("decimal(38,2)").alias("revenue"), "orders_change", "revenue_change"))
+    last = F.max_by(F.struct("orders", "revenue"), "landed_at")
+    newest = history.groupBy("order_date").agg(last.alias("last"), F.max("landed_at")
+                                               .alias("landed_at"))
+    store.upsert(DAILY_TOTALS, newest.select("order_date", "last.*", "landed_at"), ["order_date"])
+    return history
+
+
+def daily_revenue_by_landing(spark: SparkSession, tables_dir: str, as_of=S.DEFAULT_AS_OF,
+                             warehouse: str | None = None) -> DataFrame:
+    """Every daily total of orders and revenue that a landing changed, with the change.
+
+    The totals themselves are kept in ``daily_revenue_totals`` of ``warehouse``
+    (by default a fresh folder); landings already added to them are left out.
+    """
+    store = TableStore(spark, warehouse or run_folder(spark, "daily-totals"))
+    changes = daily_changes(Feeds(spark, tables_dir).order_feed, as_of)
+    added = store.read(DAILY_TOTALS, _TOTALS_SCHEMA).agg(F.max("landed_at")).first()[0]
+    if added is not None:
+        changes = changes.where(F.col("landed_at") > ntz(added))
+    return add_to_daily_totals(store, changes)
+
+
+_DELIVERED = ["order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
+              "status", "discount_code"]
+
+
+def redelivered_file_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that a repeated delivery of an order file added or removed, repeats counted.
+
+    Rows are counted per delivery. Each count goes to its own delivery's comparison,
+    and as the earlier count to that of the file's next delivery.
+    """
+    feed = Feeds(spark, tables_dir).order_feed.where("landed_at is not null")
+    of_file = Window.partitionBy("source_file").orderBy("landed_at")
+    deliveries = feed.select("source_file", "landed_at").distinct().select(
+        "source_file", "landed_at", F.lag("landed_at").over(of_file).alias("previous"),
+        F.lead("landed_at").over(of_file).alias("next"))
+    repeated = deliveries.where("previous is not null or next is not null")
+    counts = feed.groupBy("source_file", "landed_at", *_DELIVERED).agg(F.count("*").alias("n")) \
+        .join(repeated, ["source_file", "landed_at"])
+    none = F.lit(0).cast("long")
+    now = F.when(F.col("previous").isNotNull(), F.struct(
+        F.col("landed_at").alias("at"), "previous", none.alias("before"), F.col("n").alias("now")))
+    then = F.when(F.col("next").isNotNull(), F.struct(
+        F.col("next").alias("at"), F.col("landed_at").alias("previous"), F.col("n").alias("before"),
+        none.alias("now")))
+    sides = F.filter(F.array(now, then), lambda x: x.isNotNull())
+    compared = (counts.select("source_file", *_DELIVERED, F.explode(sides).alias("side"))
+                .groupBy("source_file", F.col("side.at").alias("landed_at"),
+                         F.col("side.previous").alias("previous_landed_at"), *_DELIVERED)
+                .agg(F.sum("side.before").alias("copies_before"),
+                     F.sum("side.now").alias("copies_now"))
+                .where("copies_before <> copies_now"))
+    change = F.when(F.col("copies_now") > F.col("copies_before"), "added").otherwise("removed")
+    return compared.select("source_file", "landed_at", "previous_landed_at", *_DELIVERED,
+                           change.alias("change"), "copies_before", "copies_now")
+
+
 def monthly_revenue_restatement(spark: SparkSession, tables_dir: str, close_days: int = 5,
                                 as_of=S.DEFAULT_AS_OF) -> DataFrame:
     """Each month's orders and revenue when its books closed and now.
@@ -225,3 +328,43 @@ SELECT order_id, reason, bad_key, matches, CASE WHEN matches = 1 THEN known_key
        (SELECT bool_and(g.matches = 1) FROM found g WHERE g.order_id = f.order_id) AS loadable
 FROM found f WHERE matches > 0
 """
+
+REDELIVERED_FILE_DIFFERENCES_SQL = """
+WITH d AS (
+  SELECT source_file, landed_at, lag(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS p
+  FROM (SELECT DISTINCT source_file, landed_at FROM order_feed)),
+n AS (SELECT source_file, landed_at,
+             struct_pack(order_id, customer_id, product_id, order_date, quantity, unit_price, status,
+                         discount_code) AS v, count(*) AS copies
+      FROM order_feed GROUP BY ALL),
+c AS (
+  SELECT d.source_file, d.landed_at, d.p, n.v, 0 AS b, n.copies AS a
+  FROM d JOIN n ON n.source_file = d.source_file AND n.landed_at = d.landed_at WHERE d.p IS NOT NULL
+  UNION ALL
+  SELECT d.source_file, d.landed_at, d.p, n.v, n.copies, 0
+  FROM d JOIN n ON n.source_file = d.source_file AND n.landed_at = d.p)
+SELECT source_file, landed_at, p AS previous_landed_at, v.order_id, v.customer_id, v.product_id,
+       v.order_date, v.quantity, v.unit_price, v.status, v.discount_code,
+       CASE WHEN sum(a) > sum(b) THEN 'added' ELSE 'removed' END AS change,
+       CAST(sum(b) AS BIGINT) AS copies_before, CAST(sum(a) AS BIGINT) AS copies_now
+FROM c GROUP BY source_file, landed_at, p, v HAVING sum(a) <> sum(b)
+"""
+
+# Totals anew after every landing, and the days where they differ from before it.
+DAILY_REVENUE_BY_LANDING_SQL = f"""
+WITH loads AS (SELECT DISTINCT landed_at + INTERVAL 1 MICROSECOND AS load FROM order_feed),
+totals AS (
+  SELECT landed_at AS load, order_date AS d, count(*) AS n, coalesce(sum(total_amount), 0) AS r
+  FROM ({_orders_at_sql("SELECT DISTINCT landed_at + INTERVAL 1 MICROSECOND AS instant FROM order_feed")})
+  GROUP BY ALL),
+grid AS (
+  SELECT l.load, x.d, coalesce(t.n, 0) AS n, coalesce(t.r, 0) AS r
+  FROM loads l CROSS JOIN (SELECT DISTINCT d FROM totals) x
+  LEFT JOIN totals t ON t.load = l.load AND t.d = x.d),
+steps AS (SELECT *, n - coalesce(lag(n) OVER w, 0) AS dn, r - coalesce(lag(r) OVER w, 0) AS dr
+          FROM grid WINDOW w AS (PARTITION BY d ORDER BY load))
+SELECT load - INTERVAL 1 MICROSECOND AS landed_at, d AS order_date, n AS orders,
+       CAST(r AS DECIMAL(38,2)) AS revenue, dn AS orders_change,
+       CAST(dr AS DECIMAL(38,2)) AS revenue_change
+FROM steps WHERE dn <> 0 OR dr <> 0
+"""

@@ -9,8 +9,8 @@ Steps run in order, each a Spark plan ending in one write:
 3. gold: rebuild the calendar, apply one type-2 customer load and one
    type-1 product load, write orphan quarantine, upsert the facts.
 
-Every mutable table is a new snapshot in a ``TableStore``. Writing each
-stage cuts lineage, so a lost executor recomputes at most one stage. The
+Every mutable table is a new snapshot in a ``TableStore``, except the facts:
+a run writes only its own, and readers merge them. Writing each stage cuts lineage, so a lost executor recomputes at most one stage. The
 run is logged RUNNING, then SUCCESS, or FAILED with the error, which is
 re-raised.
 """
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.functions.parsing import ntz
-from starloader.operators.merge import (assert_unique_keys, check_as_of, fact_upsert,
-                                        scd2_apply, scd2_initial, upsert)
+from starloader.operators.merge import (assert_unique_keys, changed_rows, check_as_of, scd2_apply,
+                                        scd2_initial, upsert)
 from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.plans.audit import MARKS_TABLE, RunAudit, counted, now, setup_metadata
@@ -55,11 +55,17 @@ class StarJob:
 
     def __init__(self, spark: SparkSession, landing_dir: str, warehouse: str,
                  run_id: str | None = None, as_of=S.DEFAULT_AS_OF,
-                 skip_loaded_files: bool = False):
+                 skip_loaded_files: bool = False, only_changed_facts: bool = False,
+                 compact_after: int = 8):
         """``skip_loaded_files`` lands only deliveries not yet in bronze (customer
         snapshots by file and arrival, order files by file), so reruns do not grow
-        bronze; by default every run appends everything, as a full reload."""
+        bronze; by default every run appends everything, as a full reload.
+        ``only_changed_facts`` writes new and changed facts alone, so ``run_id`` names
+        the run that last changed a fact. Stored facts are compacted once more than
+        ``compact_after`` runs have written changes over them."""
         self.skip_loaded_files = skip_loaded_files
+        self.only_changed_facts = only_changed_facts
+        self.compact_after = compact_after
         self.spark = spark
         self.feeds = Feeds(spark, landing_dir)
         self.store = TableStore(spark, warehouse)
@@ -218,11 +224,13 @@ class StarJob:
             o = self._write("quarantine_fact_orders",
                             G.orphan_orders(orders, customers, products))
             new = G.fact_rows(orders, customers, products, self.run_id)
-            staged = self._write("fact_orders_batch", new)
-            nxt = fact_upsert(self._facts_now(), self.store.read("fact_orders_batch"),
-                              ["order_id"])
-            self._write("fact_orders", nxt)
-            c.update(row_count_in=orders.count(), row_count_out=staged["rows"],
+            if self.only_changed_facts:
+                new = changed_rows(new, self._facts_now(), ["order_id"],
+                                   [c for c in G.FACT_COLUMNS if c not in ("order_id", "run_id")])
+            own, written = counted(new, "fact_orders")
+            self.store.upsert("fact_orders", own, ["order_id"])
+            self.store.compact("fact_orders", self.compact_after)
+            c.update(row_count_in=orders.count(), row_count_out=written.get["rows"],
                      quarantined_count=o["rows"])
 
     # ------------------------------------------------------------ run

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloader.operators.temporal import overlap_join
 from starloader.sources.tables import Feeds
 
 
@@ -134,6 +135,24 @@ def run_error_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           F.max("at").alias("last_at"))
 
 
+def concurrent_table_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of runs that were in the same step, and so wrote the same table, at once.
+
+    A step that a run logged twice counts once, from its first start to its last
+    end. The run that started first comes first.
+    """
+    periods = Feeds(spark, tables_dir).step_log.groupBy("step_name", "run_id").agg(
+        F.min("started_at").alias("started_at"), F.max("completed_at").alias("completed_at"),
+        F.max(F.col("status") == "FAILED").alias("failed"))
+    pairs = overlap_join(periods, periods, ["step_name"], "started_at", "completed_at")
+    in_order = F.struct("left.started_at", "left.run_id") < F.struct("right.started_at",
+                                                                    "right.run_id")
+    return pairs.where(in_order).select(
+        "step_name", F.col("left.run_id").alias("first_run_id"),
+        F.col("right.run_id").alias("second_run_id"), "overlap_start", "overlap_end",
+        (F.col("left.failed") | F.col("right.failed")).alias("failed"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Standalone SQL (DuckDB dialect) over the landed run and step logs.
 
@@ -237,3 +256,14 @@ failed AS (
 SELECT category, count(DISTINCT run_id) AS runs, min("at") AS first_at, max("at") AS last_at
 FROM failed GROUP BY category
 """
+
+CONCURRENT_TABLE_WRITES_SQL = """
+WITH p AS (SELECT step_name, run_id, min(started_at) AS s, max(completed_at) AS e,
+                  bool_or(status = 'FAILED') AS failed
+           FROM step_log GROUP BY step_name, run_id HAVING min(started_at) < max(completed_at))
+SELECT a.step_name, a.run_id AS first_run_id, b.run_id AS second_run_id,
+       greatest(a.s, b.s) AS overlap_start, least(a.e, b.e) AS overlap_end,
+       a.failed OR b.failed AS failed
+FROM p a JOIN p b ON a.step_name = b.step_name AND (a.s < b.s OR (a.s = b.s AND a.run_id < b.run_id))
+WHERE b.s < a.e
+"""

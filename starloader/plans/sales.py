@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloader.functions.calendar import week_start
+from starloader.functions.parsing import ntz
 from starloader.operators.ranking import global_row_number, ntile_from_rank
+from starloader.operators.temporal import asof_join
 from starloader.plans import gold as G
 from starloader.plans import silver as S
 from starloader.session import materialize
@@ -319,24 +321,22 @@ def revenue_by_tier_at_order_time(spark: SparkSession, tables_dir: str,
                                   as_of=S.DEFAULT_AS_OF) -> DataFrame:
     """Fact revenue per month and the customer tier valid when the order landed.
 
-    A point-in-time (as-of) join: facts join the customer's versions on the
-    customer key and keep the version whose interval holds the order's
-    landed_at; orders landed before a customer's first version fall back to
-    that earliest version.
+    Orders landed before a customer's first version count for that version.
+    Orders of a customer that landed together are added up first, so one row of
+    each looks up its tier.
     """
     st = Star(spark, tables_dir, as_of)
-    f = st.fact_orders_detail.select("order_id", "customer_id", "order_date", "total_amount",
-                                     "landed_at")
-    versions = st.dim_customer.select("customer_id", "tier", "effective_from", "effective_to")
-    j = f.join(versions, "customer_id", "left")
-    inside = (F.col("effective_from") <= F.col("landed_at")) & (
-        F.col("effective_to").isNull() | (F.col("landed_at") < F.col("effective_to")))
-    w = Window.partitionBy("order_id").orderBy(F.when(inside, 0).otherwise(1),
-                                               F.col("effective_from").asc())
-    chosen = j.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-    return chosen.groupBy(F.year("order_date").alias("year"),
-                          F.month("order_date").alias("month"), "tier").agg(
-        F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
+    per_landing = materialize(st.fact_orders_detail.groupBy(
+        "customer_id", "landed_at", F.year("order_date").alias("year"),
+        F.month("order_date").alias("month")).agg(F.count(F.lit(1)).alias("n"),
+                                                  _revenue().alias("amount")))
+    first = F.lag("effective_from").over(
+        Window.partitionBy("customer_id").orderBy("effective_from")).isNull()
+    since = F.when(first, ntz("1900-01-01")).otherwise(F.col("effective_from"))
+    tiers = materialize(st.dim_customer.select("customer_id", "tier", since.alias("since")))
+    found = asof_join(per_landing, tiers, "customer_id", "landed_at", "since", ["tier"])
+    return found.groupBy("year", "month", "tier").agg(
+        F.sum("n").alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,13 +1,10 @@
 """Landing-folder readers: JSON array snapshots and CSV files whose headers drift.
 
-One multi-file CSV read maps columns by position, so files with reordered
-or different headers would silently misalign. ``read_csv_drifting`` instead
-reads the files as text once to find each file's header (the first line of
-the file's first block), groups files by header, checks every header against
-the contract before anything is unioned (afterwards a missing column would
-look like NULLs), reads each group with its own header, and unions the groups
-by column name. The number of groups is the number of header variants, not
-of files or rows.
+One multi-file CSV read maps columns by position, so files with reordered or
+different headers would silently misalign. ``read_csv_drifting`` first reads the
+files' headers alone and checks each against the contract (after a union, a
+missing column would look like NULLs). Then it reads all files in one pass, by
+position, and gives each record the names of its own file's header.
 """
 
 from __future__ import annotations
@@ -15,11 +12,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloader.functions.csvtext import strip_cr
+from starloader.functions.csvtext import raw_fields, unquote
 from starloader.functions.parsing import ntz
+from starloader.session import materialize
+from starloader.sources.headers import FirstLines
 
 log = logging.getLogger(__name__)
 
@@ -53,64 +52,72 @@ def read_json_array(spark: SparkSession, path: str, pattern: str | None = None,
     return with_source_file(r.json(path))
 
 
+def _plain_path(path: Column) -> Column:
+    """A path without scheme and authority, as different readers write them differently."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/*", "/")
+
+
 def file_headers(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row per file matching ``pattern`` directly in ``folder``: its header line.
+    """(file, names) per file matching ``pattern`` directly in ``folder``: its header's fields."""
+    spark.dataSource.register(FirstLines)
+    lines = spark.read.format("first_lines").option("pattern", pattern).load(folder)
+    fields = F.transform(raw_fields(F.col("line")), unquote)
+    return lines.select(_plain_path(F.col("path")).alias("file"), fields.alias("names"))
 
-    Only lines of each file's first block are considered; within a block,
-    ``monotonically_increasing_id`` follows line order, so the smallest id is
-    the file's first line. The aggregation is partial per task.
-    """
-    lines = (spark.read.option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "false").text(folder)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("block_start")))
-    first = (lines.where(F.col("block_start") == 0)
-             .withColumn("pos", F.monotonically_increasing_id())
-             .groupBy("file_path").agg(F.min_by("value", "pos").alias("line")))
-    return first.select("file_path", strip_cr(F.col("line")).alias("header"))
+
+def _named(items: DataFrame) -> str:
+    """``file: column, column`` for up to twenty files, for a message."""
+    rows = items.orderBy("file").limit(20).collect()
+    return "; ".join(f"{r.file}: {', '.join(r[1])}" for r in rows)
 
 
 def read_csv_drifting(spark: SparkSession, folder: str, pattern: str,
-                      required: Sequence[str], infer_types: bool = False,
-                      reject_files: bool = False) -> DataFrame:
+                      required: Sequence[str], reject_files: bool = False,
+                      multi_line: bool = False) -> DataFrame:
     """All CSV files matching ``pattern`` in ``folder``, aligned by column name.
 
-    Raises ``MissingColumnsError`` naming every file and column missing from
-    the contract, or with ``reject_files`` leaves those files out whole and
-    logs them; logs a warning for extra columns. Values stay text unless
-    ``infer_types`` (text keeps one malformed value from failing a load).
-    Header-only files add no rows. Returns the union by name with NULL for
-    columns a file lacks, plus ``source_file``.
+    Raises ``MissingColumnsError`` naming files and the columns they lack, or with
+    ``reject_files`` leaves those files out whole and logs them; logs a warning
+    for extra columns. Values stay text, so one malformed value does not fail a
+    load; empty fields are NULL. ``multi_line`` allows line breaks within quotes,
+    and then one task reads each file. Returns the required columns, then all
+    others that occur, with NULL where a file lacks one, and ``source_file``.
     """
-    groups = file_headers(spark, folder, pattern).groupBy("header") \
-        .agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
-    missing, frames = [], []
-    for g in groups:
-        names = g.header.split(",")
-        lacks = [c for c in required if c not in names]
-        if lacks:
-            missing.append(f"{', '.join(g.files)}: {', '.join(lacks)}")
-            continue
-        extra = [c for c in names if c not in required]
-        if extra:
-            log.warning("unexpected columns %s in %s", extra, g.files)
-        frames.append(with_source_file(
-            spark.read.option("header", "true").option("escape", '"')
-            .option("inferSchema", str(infer_types).lower()).csv(g.files)))
+    headers = materialize(file_headers(spark, folder, pattern))
+    wanted = F.array(*map(F.lit, required))
+    checked = headers.select("file", F.array_except(wanted, "names").alias("missing"),
+                             F.array_except("names", wanted).alias("extra"))
+    lacking = checked.where(F.size("missing") > 0).select("file", "missing")
+    missing = _named(lacking)
     if missing and not reject_files:
-        raise MissingColumnsError("files lack required columns: " + "; ".join(missing))
+        raise MissingColumnsError(f"files lack required columns: {missing}")
     if missing:
-        log.warning("rejected files lacking required columns: %s", "; ".join(missing))
-    if not frames:
+        log.warning("rejected files lacking required columns: %s", missing)
+    accepted = headers.join(lacking, "file", "left_anti")
+    extra = _named(checked.where((F.size("missing") == 0) & (F.size("extra") > 0))
+                   .select("file", "extra"))
+    if extra:
+        log.warning("unexpected columns: %s", extra)
+
+    # One row per distinct column name, and the widest header.
+    others = sorted(r[0] for r in accepted.select(F.explode("names")).distinct().collect()
+                    if r[0] and r[0] not in required)
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    if not width:
         return spark.createDataFrame(
             [], ", ".join(f"`{c}` string" for c in required) + ", source_file string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def read_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
-    """One CSV snapshot with a header; types inferred unless told otherwise."""
-    return with_source_file(spark.read.option("header", "true").option("escape", '"')
-                            .option("inferSchema", str(infer_types).lower()).csv(path))
+    fields = [f"_c{i}" for i in range(width)]
+    records = with_source_file(
+        spark.read.schema(", ".join(f"{c} string" for c in fields)).option("header", "true")
+        .option("escape", '"').option("multiLine", str(multi_line).lower())
+        .option("pathGlobFilter", pattern).csv(folder))
+    # Spark writes paths as URIs; a plus sign is not a blank there.
+    file = _plain_path(F.url_decode(F.replace(F.col("source_file"), F.lit("+"), F.lit("%2B"))))
+    named = records.withColumn("file", file).join(accepted, "file")
+    values = F.array(*fields)
+
+    def value(name: str) -> Column:
+        at = F.array_position("names", F.lit(name)).cast("int")
+        return F.nullif(F.when(at > 0, F.get(values, at - 1)), F.lit("")).alias(name)
+
+    return named.select(*[value(c) for c in [*required, *others]], "source_file")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starloader.plans import approx, star
+from starloader.plans import approx, reach, star
 from starloader.sources.tables import Feeds
 
 SCALES = ["odd", "sf0.01"]
@@ -42,6 +42,25 @@ def test_email_domain_counts_within_band(spark, data_root, scale):
     assert all(abs(got[k] - n) <= max(0.05 * n, 2) for k, n in exact.items())
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_reach_and_its_subtotals(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    orders = star.silver_orders(spark, tables).where("quarantine_reason = ''").select(
+        F.split("source_file", "/")[1].alias("s"), F.trunc("order_date", "month").alias("m"),
+        "customer_id").collect()
+    exact = {}
+    for s, m, customer in orders:
+        for key in (("store_month", s, m), ("store", s, None), ("month", None, m),
+                    ("all", None, None)):
+            exact.setdefault(key, []).append(customer)
+    got = {tuple(r)[:3]: r for r in reach.approx_customer_reach(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for key, customers in exact.items():
+        n = len(set(customers))
+        assert got[key].orders == len(customers)
+        assert abs(got[key].approx_customers - n) <= max(0.05 * n, 2)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_quantiles_within_rank_band(spark, data_root, scale):
     tables = os.path.join(data_root, scale)

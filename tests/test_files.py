@@ -8,10 +8,12 @@ import tempfile
 
 import pytest
 
-from starloader.plans.ingest import REQUIRED_CUSTOMER_COLUMNS, REQUIRED_CUSTOMER_NESTED, \
-    REQUIRED_ORDER_COLUMNS, schema_drift
+from starloader.plans.ingest import (REQUIRED_CUSTOMER_COLUMNS, REQUIRED_CUSTOMER_NESTED,
+                                     REQUIRED_ORDER_COLUMNS, load_product_files, schema_drift)
 from starloader.sources.files import (MissingColumnsError, read_csv_drifting, read_json_array,
                                       with_lineage)
+from starloader.sources.headers import FirstLines
+from starloader.sources.tables import TableStore
 
 
 def _write(folder: str, name: str, text: str, newline: str = "\n") -> None:
@@ -85,3 +87,32 @@ def test_json_array_with_nested_contract(spark):
     bad = read_json_array(spark, d, "customers_bad.json")
     missing, _ = schema_drift(bad.schema, REQUIRED_CUSTOMER_COLUMNS + REQUIRED_CUSTOMER_NESTED)
     assert "address.country" in missing and "email" in missing
+
+
+def test_extracts_keep_text_and_stop_before_writing(spark):
+    folder, store = tempfile.mkdtemp(prefix="landing-"), TableStore(spark, tempfile.mkdtemp())
+    _write(folder, "a b+c/p1.csv", "name,product_id,category,unit_cost,supplier_id,updated_at\n"
+           '" a ""b"", \\c\nd",007,,1.50,"",\n')
+    _write(folder, "two/p2.csv", "product_id,name,category,unit_cost,supplier_id,updated_at,color\n"
+           "P2,n,c,2,s,t,red\n")
+    rows = load_product_files(spark, f"{folder}/*", "p*.csv", store, "r1", "2026-01-01").collect()
+    got = {r.product_id: r for r in rows}
+    assert got["007"].name == ' a "b", \\c\nd' and got["007"].unit_cost == "1.50"
+    assert [got["007"][c] for c in ("category", "supplier_id", "updated_at", "color")] == [None] * 4
+    assert got["P2"].color == "red" and got["P2"].source_file.endswith("two/p2.csv")
+    _write(folder, "two/p3.csv", "product_id,name,category,supplier_id,updated_at\nP3,n,c,s,t\n")
+    with pytest.raises(MissingColumnsError, match=r"p3\.csv: unit_cost"):
+        load_product_files(spark, f"{folder}/*", "p*.csv", store, "r2", "2026-01-01")
+    assert store.read("bronze_products").count() == 2
+
+
+def test_first_lines_are_read_alone(spark, tmp_path):
+    for name, data in {"a.csv": b"x,y\r\n1,2\r\n", "b.csv": b"", "c.csv": b"h" * 40_000,
+                       "d.txt": b"no"}.items():
+        (tmp_path / name).write_bytes(data)
+    (tmp_path / "deeper").mkdir()
+    spark.dataSource.register(FirstLines)
+    got = spark.read.format("first_lines").option("pattern", "*.csv").load(str(tmp_path)).collect()
+    assert sorted((os.path.basename(r.path), r.line) for r in got) == \
+        [("a.csv", "x,y"), ("b.csv", ""), ("c.csv", "h" * 40_000)]
+    assert spark.read.format("first_lines").load(f"{tmp_path}/absent").count() == 0

@@ -29,3 +29,27 @@ def test_snapshots_replace_append_create_and_reset(spark):
     done = store.reset(["t", "absent"])
     assert done == ["t"] and store.read("t").count() == 0
     assert store.read("t").columns == ["k", "v"]
+
+
+def test_upserts_write_only_their_rows_and_compaction_changes_nothing(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    schema = "k string, v int, w string"
+
+    def rows() -> list:
+        return sorted(tuple(r) for r in store.read("t").collect())
+
+    store.upsert("t", spark.createDataFrame([("a", 1, "x"), ("b", 1, None), ("c", 1, "z")], schema),
+                 ["k"])
+    store.upsert("t", spark.createDataFrame([("b", 2, "y"), ("d", 2, None)], schema), ["k"])
+    last = store.upsert("t", spark.createDataFrame([("b", 3, None)], schema), ["k"])
+    assert [r.k for r in spark.read.parquet(last).collect()] == ["b"]
+    want = [("a", 1, "x"), ("b", 3, None), ("c", 1, "z"), ("d", 2, None)]
+    assert rows() == want and len(store.changes("t")) == 2
+    # An interrupted upsert is neither read nor written into.
+    os.makedirs(os.path.join(store.root, "t", "c000004"))
+    assert not store.compact("t", after=2) and store.compact("t")
+    assert rows() == want and store.changes("t") == [] and store.path("t").endswith("v000005")
+    store.upsert("t", spark.createDataFrame([("a", 4, "q")], schema), ["k"])
+    assert rows() == [("a", 4, "q"), *want[1:]]
+    store.reset(["t"])
+    assert rows() == []
