@@ -9,7 +9,9 @@ one if two hold as many. Section counts therefore add up to the document's.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import tiktoken
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloader.llm.byte_bpe import PIECES, read_ranks, tokenizer_path
+from starloader.llm.byte_bpe import PIECES, PrefixEncoder, read_ranks, tokenizer_path
 from starloader.llm.texts import documents, quoted, with_text_columns
 
 SECTIONS = T.StructType([
@@ -56,6 +58,10 @@ def line_starts(text: str) -> list[int]:
     return starts
 
 
+# The library's pattern matcher gives up on white space much longer than this.
+_LONG_BLANK = re.compile(r"\s{20000}")
+
+
 def section_tokens(docs: DataFrame, ranks_path: str, text: str = "text",
                    keep: list[str] | None = None) -> DataFrame:
     """Add ``starts`` and ``tokens``: where each line of a text begins, and its tokens.
@@ -72,12 +78,21 @@ def section_tokens(docs: DataFrame, ranks_path: str, text: str = "text",
         for token, i in ranks.value.items():
             size_of[i] = len(token)
 
+        @cache
+        def patient() -> PrefixEncoder:
+            return PrefixEncoder(ranks.value)
+
+        def encode(text: str) -> np.ndarray:
+            if _LONG_BLANK.search(text):
+                return np.array(patient().encode(text))
+            return coder.encode_to_numpy(text, disallowed_special=())
+
         def sections(texts: list) -> list:
             starts, counts = [], []
             for one in texts:
                 one = one or ""
                 bounds = line_starts(one)
-                spans = token_spans(one, size_of[coder.encode_to_numpy(one, disallowed_special=())])
+                spans = token_spans(one, size_of[encode(one)])
                 starts.append(bounds)
                 counts.append(allot(*spans, bounds))
             return [starts, counts]

@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 import re
+import sys
 from itertools import chain
 
 import regex
@@ -30,8 +31,8 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # word between two such spaces is encoded with its leading space, on its own.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
-# A task remembers the ids of this many words, the first it meets, which include
-# the frequent ones, and as many results for prefixes and pairs at a time.
+# A worker process remembers the ids of this many words, the first it meets, which
+# include the frequent ones, and as many results for prefixes and pairs at a time.
 _CACHED_WORDS = 600_000
 _CACHED_PARTS = 300_000
 _SHORT = 48
@@ -181,7 +182,12 @@ class PrefixEncoder:
         """
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        ids = self._encode_chunk(" " + word)
+        if word[-1] in ",." and word[-2:-1].isalpha():
+            # Such a mark is a piece of its own, so only the word before it may be new.
+            before = self._words.get(word[:-1]) or self._encode_word(word[:-1])
+            ids = (*before, self.ranks[word[-1].encode()])
+        else:
+            ids = self._encode_chunk(" " + word)
         if len(word) <= _SHORT and len(self._words) < _CACHED_WORDS:
             self._words[word] = ids
         return ids
@@ -209,11 +215,26 @@ class PrefixEncoder:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+# The encoder of this worker process, by the checksum of its ranks: tasks that follow
+# each other in a process share what it remembers.
+_encoders: dict[str, PrefixEncoder] = {}
+
+
 def _shared_encoder(spark: SparkSession, ranks_path: str):
     """A function giving each task its encoder; the ranks are read once and broadcast."""
     ranks = read_ranks(ranks_path)
     shared = spark.sparkContext.broadcast((ranks, halves_of(ranks)))
-    return lambda: PrefixEncoder(*shared.value)
+    checksum = hashlib.sha256(b"".join(b"%d %b " % (i, t) for t, i in ranks.items())).hexdigest()
+
+    def encoder() -> PrefixEncoder:
+        # By its module, as Spark sends this function without the module's state.
+        kept = sys.modules[PrefixEncoder.__module__]._encoders
+        if checksum not in kept:
+            kept.clear()
+            kept[checksum] = PrefixEncoder(*shared.value)
+        return kept[checksum]
+
+    return encoder
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text",

@@ -140,31 +140,35 @@ def nearest(rows: DataFrame, is_query: Callable[[Column], Column], k: int, vec_i
     """(query_id, rank, vec_id, score): the k nearest other rows found for each query row.
 
     Nearness is the cosine; ties go to the smaller id. Equal vectors are one
-    node of the graph, which remembers its k + 1 smallest ids.
+    node of the graph, which remembers its k + 1 smallest ids. A repeated row is as
+    many neighbours, but one query, and never its own neighbour.
     """
     units = materialize(unit_vectors(rows, vec_id, vector))
     firsts = units.groupBy("unit").agg(F.min("vec_id").alias("id"))
     nodes = materialize(firsts.select("id", "unit"))
-    # Of equal vectors, the k + 1 smallest ids suffice for any query.
-    ids = units.select(F.xxhash64("unit").alias("key"), "vec_id")
+    # Of equal vectors, the k + 1 smallest ids suffice for any query, with their repeats.
+    ids = units.groupBy(F.xxhash64("unit").alias("key"), "vec_id").agg(
+        F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
     members = materialize(
         _best(ids, "key", k + 1, F.col("vec_id"))
-        .join(nodes.select(F.xxhash64("unit").alias("key"), "id"), "key").select("id", "vec_id"))
+        .join(nodes.select(F.xxhash64("unit").alias("key"), "id"), "key")
+        .select("id", "vec_id", "copies"))
     # Equal queries have equal neighbours, so each node is searched once.
     asked = materialize(
         units.where(is_query(F.col("vec_id")))
         .select(F.col("vec_id").alias("query_id"), F.xxhash64("unit").alias("key"))
         .join(nodes.select(F.xxhash64("unit").alias("key"), F.col("id").alias("start")), "key")
-        .select("query_id", "start"))
+        .select("query_id", "start").distinct())
     starts = materialize(nodes.join(asked.select(F.col("start").alias("id")), "id", "left_semi")
                          .select(F.col("id").alias("query"), "unit", F.col("id").alias("start")))
     found = search(starts, nodes, neighbour_graph(nodes))
     near = _best(found, "query", k + 1, F.desc("near"), F.col("id")).join(members, "id")
     # One more than k, as a query's own row is among them or behind them.
     lists = (_best(near, "query", k + 1, F.desc("near"), F.col("vec_id")).groupBy("query")
-             .agg(F.array_sort(F.collect_list(F.struct((-F.col("near")).alias("far"), "vec_id")))
-                  .alias("found")))
-    others = F.slice(F.filter("found", lambda x: x.vec_id != F.col("query_id")), 1, k)
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("near")).alias("far"), "vec_id",
+                                                       "copies"))).alias("found")))
+    others = F.filter("found", lambda x: x.vec_id != F.col("query_id"))
+    others = F.slice(F.flatten(F.transform(others, lambda x: F.array_repeat(x, x.copies))), 1, k)
     return (asked.join(lists, F.col("start") == F.col("query"))
             .select("query_id", F.posexplode(others).alias("at", "one"))
             .select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id",

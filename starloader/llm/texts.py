@@ -33,7 +33,7 @@ def once(value, use: Callable):
     return F.transform(F.array(value), use)[0]
 
 
-def _slices(texts: list) -> Iterator[tuple[int, int]]:
+def slices(texts: list) -> Iterator[tuple[int, int]]:
     start, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text or "")
@@ -64,7 +64,7 @@ def with_text_columns(df: DataFrame, text: str, fields: T.StructType,
         for batch in batches:
             scorer = scorer or make_scorer()
             texts = batch.column(len(kept)).to_pylist()
-            for start, end in _slices(texts):
+            for start, end in slices(texts):
                 found = scorer(texts[start:end])
                 rows = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays(

@@ -9,9 +9,11 @@ without unpacking. A shard is one row of a Parquet file.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,14 @@ from pyspark.taskcontext import TaskContext
 from tokenizers import Tokenizer
 
 from starloader.llm.byte_bpe import tokenizer_path
-from starloader.llm.texts import documents
+from starloader.llm.texts import documents, slices
 from starloader.session import run_folder
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
 _BLOCK = 64  # bytes of a plane between two running counts
-_CACHED_WORDS = 900_000
+_CACHED_WORDS = 2_000_000
+_MARKS = {",", "."}
 
 SHARDS = T.StructType([
     T.StructField("part", T.IntegerType()), T.StructField("first", T.LongType()),
@@ -133,29 +136,62 @@ class WaveletMatrix:
 
 
 class WordTokenizer:
-    """Ids of whole texts under a tokenizer that drops white space.
+    """Ids of whole texts under a tokenizer that lower-cases and drops white space.
 
     No token reaches over a space, so words are encoded once and remembered.
     """
 
     def __init__(self, definition: str):
+        # Tasks share out the cores already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        found = [*map(self._words.get, words)]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            new = list(dict.fromkeys(words[i] for i in missing))
-            ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            made = {w: np.array(x.ids, self.dtype).tobytes() for w, x in zip(new, ids)}
-            if len(self._words) < _CACHED_WORDS:
-                self._words.update((w, b) for w, b in made.items() if len(w) < 64)
-            for i in missing:
-                found[i] = made[words[i]]
-        return np.frombuffer(b"".join(found), self.dtype)
+    def _encode_new(self, words: set[str]) -> None:
+        """Remember the ids of words; those of a word with a mark behind it are put together."""
+        # A comma or full stop after a letter is a token of its own, unless lower-casing
+        # leaves an accent of its own behind the letter.
+        marked = {w for w in words if w[-1:] in _MARKS and w[-2:-1].lower().isalpha()}
+        plain = ({w[:-1] for w in marked} | _MARKS | words - marked) - self._words.keys()
+        # Lower-cased ASCII letters are one piece as they are, ready for merging.
+        simple = [w for w in plain if w.isascii() and w.isalpha() and w.islower()]
+        others = [*plain.difference(simple)]
+        merged = map(self.tokenizer.model.tokenize, simple)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known, dtype = self._words, self.dtype
+        known.update((w, np.array([t.id for t in x], dtype).tobytes())
+                     for w, x in zip(simple, merged))
+        known.update((w, np.array(x.ids, dtype).tobytes()) for w, x in zip(others, encoded))
+        known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; words new to all of them are encoded together."""
+        if len(self._words) > _CACHED_WORDS:
+            self._words.clear()
+        # Of texts in other scripts, some change their length when lower-cased.
+        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        found = []
+        for words in split:
+            try:
+                ids = b"".join(map(self._words.__getitem__, words))
+            except KeyError:
+                self._encode_new({*chain.from_iterable(split[len(found):])} - self._words.keys())
+                ids = b"".join(map(self._words.__getitem__, words))
+            found.append(np.frombuffer(ids, self.dtype))
+        return found
+
+
+# The tokenizer of this worker process, by its definition: tasks that follow each
+# other in a process share the words it remembers.
+_tokenizers: dict[str, WordTokenizer] = {}
+
+
+def _tokenizer(definition: str) -> WordTokenizer:
+    if definition not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[definition] = WordTokenizer(definition)
+    return _tokenizers[definition]
 
 
 def write_shards(docs: DataFrame, tokenizer_file: str, folder: str, doc_id: str = "doc_id",
@@ -174,8 +210,15 @@ def write_shards(docs: DataFrame, tokenizer_file: str, folder: str, doc_id: str
 
     types = [to_arrow_type(f.dataType) for f in SHARDS]
 
+    def encoded(tokenizer: WordTokenizer, batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            ids = batch.column(0).to_pylist()
+            for start, end in slices(texts):
+                yield from zip(ids[start:end], tokenizer.encode(texts[start:end]))
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, first = WordTokenizer(shared.value), TaskContext.get().partitionId(), 0
+        tokenizer, part, first = _tokenizer(shared.value), TaskContext.get().partitionId(), 0
         held, doc_ids, sizes, total = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -185,16 +228,14 @@ def write_shards(docs: DataFrame, tokenizer_file: str, folder: str, doc_id: str
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], type=t) for v, t in zip(values, types)], names=SHARDS.names)
 
-        for batch in batches:
-            for one, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(content.as_py() or "")
-                held += [ids, np.array([end_id], ids.dtype)]
-                doc_ids.append(one)
-                sizes.append(len(ids) + 1)
-                total += len(ids) + 1
-                if total >= SHARD_TOKENS:
-                    yield shard()
-                    first, held, doc_ids, sizes, total = first + total, [], [], [], 0
+        for one, ids in encoded(tokenizer, batches):
+            held += [ids, np.array([end_id], ids.dtype)]
+            doc_ids.append(one)
+            sizes.append(len(ids) + 1)
+            total += len(ids) + 1
+            if total >= SHARD_TOKENS:
+                yield shard()
+                first, held, doc_ids, sizes, total = first + total, [], [], [], 0
         if doc_ids:
             yield shard()
 

@@ -124,6 +124,24 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest(df.limit(0), lambda i: i % 50 == 0, 5).count() == 0
 
 
+def test_repeated_vectors_are_neighbours_but_not_their_own(spark):
+    ids = [50] * 7 + [7] * 2 + [3, 100]
+    rows = [(i, [1.0, 0.0]) for i in ids] + [(8, [1.0, 1.0])] * 9 + [(9, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, lambda i: i % 50 == 0, 5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [
+        *[(50, n, i) for n, i in enumerate([3, 7, 7, 100, 8], 1)],
+        *[(100, n, i) for n, i in enumerate([3, 7, 7, 50, 50], 1)]]
+
+
+def test_long_chains_of_names_and_numbers(spark):
+    # Made-up texts that a matcher with a growing stack or a quadratic search can't finish.
+    texts = ["a@b" + ".c" * 20_000, "12 345 6 " * 15_000]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [r.text for r in pseudonyms.pseudonymise(docs, key="k").collect()]
+    assert "@b" not in found[0] and len(found[1]) == len(texts[1])
+
+
 @pytest.mark.parametrize("rows", ["documents", "odd"])
 def test_pipeline_keeps_columns_and_order_of_stages(spark, data_root, rows):
     tables = f"{data_root}/{'odd' if rows == 'odd' else 'sf0.001'}"

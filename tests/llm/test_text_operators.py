@@ -213,3 +213,23 @@ def test_section_tokens_add_up(odd_docs):
     # The second token has one character in section 0 and two in section 1.
     assert attribution.allot(np.array([0, 2]), np.array([1, 4]), [0, 3]).tolist() == [1, 1]
     assert attribution.allot(np.array([0, 2]), np.array([1, 3]), [0, 3]).tolist() == [2, 0]
+
+
+def test_long_runs_of_blanks(spark):
+    docs = spark.createDataFrame([("a" + " " * 300_000 + "b\n c",)], "text string")
+    row = attribution.section_tokens(docs, RANKS).first()
+    encoder = byte_bpe.PrefixEncoder(byte_bpe.read_ranks(RANKS))
+    assert row.starts == [0, 300_003]
+    assert sum(row.tokens) == len(encoder.encode(docs.first().text))
+
+
+def test_words_keep_their_ids_whatever_came_before():
+    tokenizer = Tokenizer.from_file(WORDS)
+    words = wavelet.WordTokenizer(tokenizer.to_str())
+    coder = tiktoken.Encoding("ranks", pat_str=byte_bpe.PIECES, special_tokens={},
+                              mergeable_ranks=byte_bpe.read_ranks(RANKS))
+    encoder = byte_bpe.PrefixEncoder(byte_bpe.read_ranks(RANKS))
+    texts = ["Well, it is. Well,, it's, x., A.B. ,a .", "É, é. İ, ǅ. ß,", *made_texts(300, 9)] * 2
+    for text, ids in zip(texts, words.encode(texts)):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == coder.encode_ordinary(text)
