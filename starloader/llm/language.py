@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloader.llm.texts import documents, labelled_sample, texts_of, with_text_columns
+from starloader.llm.texts import (documents, labelled_sample, quoted, texts_of,
+                                   with_text_columns)
 
 UNDETERMINED = "und"
 LENGTHS = (2, 3, 4)
@@ -146,12 +147,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without any letter go.
+    """Documents in which a language can be told, with ``lang`` filled in where it was null.
 
-    If there are no labelled texts to learn languages from, all others stay.
+    Those without any letter go. If there are no labelled texts to learn
+    languages from, all others stay as they are.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model, keep=docs.columns)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    given = docs.columns
+    numbered = docs.select(*[quoted(c).alias(f"__{i}") for i, c in enumerate(given)],
+                           F.col("text").alias("__text"))
+    found = identify(numbered, model, "__text", keep=numbered.columns[:-1])
+    known = {c: F.col(f"__{i}") for i, c in enumerate(given)}
+    known["lang"] = F.coalesce(known["lang"], F.col("lang_pred"))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+        *[column.alias(c) for c, column in known.items()])

@@ -26,7 +26,7 @@ from starloader.session import materialize
 
 WORDS = r"\p{L}+|[^\p{L}\s]+"
 BEGINNINGS = (5, 7)
-BUCKETS = 1 << 16
+BUCKETS = 1 << 15
 RIDGE = 3e-5
 STEPS = 50
 TARGETS = {"good": 0.92, "poor": 0.05, "toxic": 0.03}
@@ -34,8 +34,8 @@ ROUNDS = 30
 CLOSE = 1e-3
 
 
-def _with_features(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``, a unit vector of the hashed words that a text has.
+def _with_features(docs: DataFrame, text: str, name: str, n_words: str) -> DataFrame:
+    """Add ``name``, a unit vector of the hashed words that a text has, and their number.
 
     Words are runs of letters, in any language, or of other characters. Their
     beginnings, which inflected forms share, count too, and so does the share
@@ -45,17 +45,19 @@ def _with_features(docs: DataFrame, text: str, name: str) -> DataFrame:
                                  F.lit(0))
 
     def described(found: Column) -> Column:
-        return once(F.array_distinct(found), lambda distinct: F.concat(
+        features = once(F.array_distinct(found), lambda distinct: F.concat(
             distinct,
             *[F.transform(F.filter(distinct, lambda w: F.length(w) >= size), _beginning(size))
               for size in BEGINNINGS],
             F.array(F.concat(F.lit("distinct "), F.floor(
                 10 * F.size(distinct) / F.greatest(F.size(found), F.lit(1))).cast("string")))))
+        return F.struct(features.alias("features"), F.size(found).alias("n"))
 
     hashed = HashingTF(numFeatures=BUCKETS, binary=True, inputCol="__words", outputCol="__hashed")
     unit = Normalizer(inputCol="__hashed", outputCol=name)
-    found = docs.withColumn("__words", once(words, described))
-    return unit.transform(hashed.transform(found)).drop("__words", "__hashed")
+    found = docs.withColumn("__found", once(words, described)).withColumns(
+        {"__words": F.col("__found.features"), n_words: F.col("__found.n")})
+    return unit.transform(hashed.transform(found)).drop("__found", "__words", "__hashed")
 
 
 def _beginning(size: int) -> Callable[[Column], Column]:
@@ -69,16 +71,17 @@ class DomainModel:
     domains: list[str]
     classifier: LogisticRegressionModel | None = None
 
-    def with_posteriors(self, docs: DataFrame, text: str = "text",
-                        name: str = "posterior") -> DataFrame:
-        """Add ``name``, the probability of each of ``domains``, as an array.
+    def with_posteriors(self, docs: DataFrame, text: str = "text", name: str = "posterior",
+                        n_words: str = "n_words") -> DataFrame:
+        """Add ``name``, the probability of each of ``domains``, as an array, and ``n_words``.
 
         Words never seen in learning are no evidence: a text of only such words
         gets about the domains' shares of all labelled documents.
         """
         if self.classifier is None:
-            return docs.withColumn(name, F.array(F.lit(1.0)))
-        found = self.classifier.transform(_with_features(docs, text, "__features"))
+            count = F.regexp_count(F.coalesce(quoted(text), F.lit("")), F.lit(WORDS))
+            return docs.withColumns({name: F.array(F.lit(1.0)), n_words: count})
+        found = self.classifier.transform(_with_features(docs, text, "__features", n_words))
         return (found.withColumn(name, vector_to_array("__probability"))
                 .drop("__features", "__probability"))
 
@@ -99,7 +102,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
     chosen = labelled_sample(known, "label", "key", per_domain)
     sample = (docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
               .join(F.broadcast(chosen), "key").dropDuplicates(["label", "key"]))
-    rows = materialize(_with_features(sample, "text", "__features").select("label", "__features"))
+    rows = materialize(_with_features(sample, "text", "__features", "__n").select("label", "__features"))
     taken = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     numbers = F.create_map(*[F.lit(x) for i, d in enumerate(domains) for x in (d, float(i))])
     weights = F.create_map(*[F.lit(x) for d in domains for x in (d, sizes[d] / taken[d])])
@@ -177,11 +180,17 @@ def quality_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
                          .when(F.col("quality") == 1, "good").alias("domain"))
 
 
-def _measured(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """``docs`` with ``n_tokens`` (words between single blanks) and posteriors."""
-    text = F.coalesce("text", F.lit(""))
-    blanks = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    return model.with_posteriors(docs.withColumn("n_tokens", (blanks + 1).cast("double")))
+def _measured(docs: DataFrame, model: DomainModel, posterior: str = "posterior",
+              n_tokens: str = "n_tokens") -> DataFrame:
+    """``docs`` with posteriors and about the number of tokens that each text makes.
+
+    Words and runs of marks make two tokens each. Where they are not set apart,
+    as in Japanese, every four bytes make one.
+    """
+    found = model.with_posteriors(docs, name=posterior, n_words="__n_words")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) / 4
+    return (found.withColumn(n_tokens, F.greatest(2.0 * F.col("__n_words"), size))
+            .drop("__n_words"))
 
 
 def _weights(model: DomainModel, targets: Mapping[str, float]) -> np.ndarray:
@@ -211,11 +220,9 @@ def thin_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     model = fit_domains(docs, quality_domains(spark, tables_dir))
     weights = _weights(model, TARGETS)
     good = model.domains.index("good") if "good" in model.domains else 0
-    measured = _measured(docs.select("text"), model)
-    rows = materialize(measured.select("n_tokens", "posterior"))
-    kept = rows.agg(F.coalesce(F.sum(F.col("n_tokens") * F.col("posterior")[good]),
-                               F.lit(0.0))).first()[0]
-    rates = fit_rates(rows, kept / max(weights[good], 1e-9) * weights, spared=good)
+    posterior, tokens = "__posterior", "__n_tokens"
+    rows = materialize(_measured(docs, model, posterior, tokens))
+    kept = rows.agg(F.coalesce(F.sum(F.col(tokens) * F.col(posterior)[good]), F.lit(0.0))).first()[0]
+    rates = fit_rates(rows, kept / max(weights[good], 1e-9) * weights, posterior, tokens, good)
     chance = F.pmod(F.xxhash64("text", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    return (model.with_posteriors(docs, name="__posterior")
-            .where(chance < rates.column("__posterior")).select(*docs.columns))
+    return rows.where(chance < rates.column(posterior)).select(*map(quoted, docs.columns))

@@ -10,11 +10,16 @@ whose size is a product is permuted exactly.
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.llm.texts import documents, once, quoted
 
+log = logging.getLogger(__name__)
+
 ROUNDS = 8
 DEFAULT_KEY = "starloader"
 
@@ -219,6 +224,13 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymise_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents with personal data replaced; ``n_chars`` follows the new text."""
-    return pseudonymise(docs).withColumn(
+    """The documents with personal data replaced; ``n_chars`` follows the new text.
+
+    The key is taken from the environment variable ``PSEUDONYM_KEY``. Without one,
+    anyone who has this code can undo the pseudonyms.
+    """
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        log.warning("PSEUDONYM_KEY is not set: pseudonyms can be undone with this library's key")
+    return pseudonymise(docs, key=key or DEFAULT_KEY).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starloader.llm import mixing, neighbours, pseudonyms
+from starloader.llm import byte_bpe, language, mixing, neighbours, pseudonyms
 
 # Invented personal data; the card number passes the Luhn check, the order number does not.
 TEXTS = ["call +1 (578) 555-6437 or 578-555-6437 now", "card 4918187128635271.",
@@ -124,6 +124,29 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest(df.limit(0), lambda i: i % 50 == 0, 5).count() == 0
 
 
+def test_documents_weigh_about_their_tokens(spark):
+    coder = byte_bpe.PrefixEncoder(byte_bpe.read_ranks(byte_bpe.tokenizer_path(
+        "byte_bpe_multi_50k.tiktoken")))
+    texts = ["日本語の文章はこのように空白なしで書かれます。" * 20, "eins\nzwei\ndrei\nvier\n" * 30,
+             "erthing onlist shalten " * 50, "a, b; c! " * 40]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string")
+    rows = mixing._measured(docs, mixing.DomainModel(["all"])).collect()
+    assert [r.n_tokens for r in rows[4:]] == [0, 0]
+    for row in rows[:4]:
+        assert 0.5 < row.n_tokens / len(coder.encode(row.text)) < 2
+
+
+def test_a_missing_language_is_filled_in(spark):
+    # Made-up words; each language has its own.
+    rows = [(f"{w} {w}n {w}s" * 5, lang, 1.0) for lang, words in
+            (("xx", ["kalo", "kilo", "kelu"]), ("yy", ["derfta", "dorfte", "durft"])) for w in words]
+    docs = spark.createDataFrame([*rows, ("kalon kilos", None, 2.0), ("123", "xx", 0.0)],
+                                 "text string, lang string, score double")
+    got = language.keep_identified(spark, docs, "")
+    assert got.columns == docs.columns and got.count() == 7
+    assert [tuple(r) for r in got.where("score = 2").collect()] == [("kalon kilos", "xx", 2.0)]
+
+
 def test_repeated_vectors_are_neighbours_but_not_their_own(spark):
     ids = [50] * 7 + [7] * 2 + [3, 100]
     rows = [(i, [1.0, 0.0]) for i in ids] + [(8, [1.0, 1.0])] * 9 + [(9, [0.0, 1.0])]
