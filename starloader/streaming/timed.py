@@ -158,12 +158,17 @@ def match_waiting_orders(spark: SparkSession, order_path: str, customer_path: st
                          wait_days: int = 30, lateness_hours: int = LATENESS_HOURS,
                          max_files_per_trigger: int | None = None) -> None:
     """Log the orders released since the last call; continues from its checkpoints."""
-    orders, customers = (os.path.join(work_dir, d) for d in ("orders", "customers"))
-    clock = os.path.join(work_dir, "clock")
     log_first_rows(spark, order_path, "order_id", ["landed_at", "source_file", "file_line"],
-                   ["customer_id"], orders, max_files_per_trigger)
-    log_first_rows(spark, customer_path, "customer_id", ["landed_at"], [], customers,
-                   max_files_per_trigger)
+                   ["customer_id"], os.path.join(work_dir, "orders"), max_files_per_trigger)
+    log_first_rows(spark, customer_path, "customer_id", ["landed_at"], [],
+                   os.path.join(work_dir, "customers"), max_files_per_trigger)
+    release_logged_orders(spark, work_dir, wait_days, lateness_hours)
+
+
+def release_logged_orders(spark: SparkSession, work_dir: str, wait_days: int,
+                          lateness_hours: int = LATENESS_HOURS) -> None:
+    """Match the logged first deliveries with the logged arrivals, as far as event time is."""
+    orders, customers, clock = (os.path.join(work_dir, d) for d in ("orders", "customers", "clock"))
     waiting = timed_stream(file_stream(spark, os.path.join(orders, "out")), clock, lateness_hours)
     # The join drops arrivals without a key at once, so clock marks get one here.
     arrivals = timed_stream(file_stream(spark, os.path.join(customers, "out")), clock,
@@ -198,7 +203,7 @@ def stream_orders_awaiting_customer(spark: SparkSession, tables_dir: str, wait_d
     if last is not None:
         write_clock(spark, os.path.join(base, "clock"),
                     _after(last, 24 * wait_days + LATENESS_HOURS))
-        match_waiting_orders(spark, *paths, base, wait_days)
+        release_logged_orders(spark, base, wait_days)
     return released_orders(read_batches(spark, os.path.join(base, "out")), wait_days)
 
 
