@@ -10,19 +10,17 @@ goes on leaves the mark out.
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloader.functions.parsing import ntz
 from starloader.plans.silver import ORDER_STATUSES
 from starloader.session import run_folder
-from starloader.streaming.core import batch_writer, file_stream, read_batches, run_to_end
+from starloader.streaming.core import (batch_ids, batch_writer, file_stream, read_batches,
+                                       run_to_end)
 
 # How much later than the newest landing a row may come and still count.
 LATENESS_HOURS = 72
@@ -38,21 +36,27 @@ def write_clock(spark: SparkSession, folder: str, at=None) -> None:
     spark.createDataFrame(rows, CLOCK).coalesce(1).write.mode("append").parquet(folder)
 
 
-def timed_stream(rows: DataFrame, clock: str, lateness_hours: int,
-                 key: str | None = None) -> DataFrame:
-    """A stream of rows with ``landed_at`` and the marks of ``clock``, with a watermark.
+def with_clock(rows: DataFrame, clock: str, key: str | None = None) -> DataFrame:
+    """A stream of rows with ``landed_at`` and the marks of ``clock``, with their event time.
 
-    A mark is a row of nulls but for its time, and for an empty ``key``. Filter ``rows`` beforehand and
-    results in the sink: Spark moves a filter in between ahead of the watermark,
-    which then misses the marks.
+    A mark is a row of nulls but for its time, and for an empty ``key``.
     """
     texts = [(F.coalesce("nothing", F.lit("")) if c == key else F.col("nothing")).alias(c)
              for c, kind in rows.dtypes if kind == "string"]
     marks = rows.sparkSession.readStream.schema(CLOCK).parquet(clock).select(
         F.col("clock_mark").alias("landed_at"), *texts)
     return (rows.unionByName(marks, allowMissingColumns=True)
-            .withColumn("event_time", F.col("landed_at").cast("timestamp"))
-            .withWatermark("event_time", f"{lateness_hours} hours"))
+            .withColumn("event_time", F.col("landed_at").cast("timestamp")))
+
+
+def timed_stream(rows: DataFrame, clock: str, lateness_hours: int,
+                 key: str | None = None) -> DataFrame:
+    """The rows and marks of ``with_clock`` with a watermark.
+
+    Filter ``rows`` beforehand and results in the sink: Spark moves a filter in between
+    ahead of the watermark, which then misses the marks.
+    """
+    return with_clock(rows, clock, key).withWatermark("event_time", f"{lateness_hours} hours")
 
 
 def log_results(results: DataFrame, key: str, work_dir: str) -> None:
@@ -209,10 +213,9 @@ def stream_orders_awaiting_customer(spark: SparkSession, tables_dir: str, wait_d
 
 # ---------------------------------------------------------------- pending alerts
 
-ALERT = "order_id string, pending_since long, alert_at long"
-# The pending period (its start, whether it has raised its alert) and the rows that
-# are newer than the watermark, so that earlier ones may still come.
-WAITING = "since long, alerted boolean, times array<long>, ties array<string>, states array<string>"
+# What an order leaves behind after a micro-batch: the starts of the pending periods that
+# have just become overdue, and the rows that later batches need.
+WATCHED = "found array<long>, held array<struct<at: long, tie: string, status: string>>"
 
 
 def overdue(rows: list[tuple], since: int | None, alerted: bool, wait: int, now: int
@@ -234,54 +237,74 @@ def overdue(rows: list[tuple], since: int | None, alerted: bool, wait: int, now:
     return found, since, alerted
 
 
-def pending_alerts(rows: DataFrame, max_days: int) -> DataFrame:
-    """Alerts for orders that stay pending, from one timer per order.
+def watched_orders(rows: DataFrame, wait: int, before: int, now: int) -> DataFrame:
+    """Orders with a pending period that became overdue after ``before`` and by ``now``,
+    or with rows to hold: those newer than ``now``, and the start of a period still open.
 
-    An order whose last status is final leaves a short state: a later row can
-    make it pending again.
+    Most orders are never pending or end in another status. They leave nothing.
     """
-    wait = max_days * 86_400_000_000
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-              ) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # clock marks
-            return
-        since, alerted, *held = state.get if state.exists else (None, False, [], [], [])
-        events = list(zip(*held))
-        for batch in batches:
-            events.extend(zip(batch["at"].tolist(), batch["tie"], batch["status"]))
-        events.sort()
-        now = max(0, state.getCurrentWatermarkMs()) * 1000
+    def watch(events):
         due = [e for e in events if e[0] <= now]
-        later = events[len(due):]
-        found, since, alerted = overdue(due, since, alerted, wait, now)
-        state.update((since, alerted, *([e[i] for e in later] for i in range(3))))
-        nexts = [later[0][0]] if later else []
-        if since is not None and not alerted:
-            nexts.append(since + wait)
-        if nexts:
-            state.setTimeoutTimestamp(max(math.ceil(min(nexts) / 1000), now // 1000 + 1))
-        if found:
-            yield pd.DataFrame({"order_id": key[0], "pending_since": found,
-                                "alert_at": [at + wait for at in found]})
+        found, since, _ = overdue(due, None, False, wait, now)
+        waits = [] if since is None else [(since, "", "pending")]
+        return [at for at in found if at + wait > before], waits + events[len(due):]
+
+    events = F.array_sort(F.collect_list(F.struct("at", "tie", "status"))).alias("events")
+    matters = F.exists("events", lambda e: (e["status"] == "pending") | (e["at"] > now))
+    return (rows.groupBy("order_id").agg(events).where(matters)
+            .select("order_id", F.udf(watch, WATCHED)("events").alias("w"))
+            .select("order_id", "w.found", "w.held")
+            .where((F.size("found") > 0) | (F.size("held") > 0)))
+
+
+def pending_alerts(spark: SparkSession, work_dir: str, max_days: int, lateness_hours: int):
+    """A ``foreachBatch`` function that logs the alerts due and keeps who still waits.
 
+    Each batch writes the orders that wait after it; a replayed batch starts from those
+    of the batch before, so its result is the same. Event time is that of the newest
+    row so far less the lateness, and rows older than it was before the batch are late.
+    """
+    wait, lateness = max_days * 86_400_000_000, lateness_hours * 3_600_000_000
+    waiting, times = os.path.join(work_dir, "waiting"), os.path.join(work_dir, "times")
     tie = F.concat_ws(":", "source_file", F.lpad(F.col("file_line").cast("string"), 12, "0"))
-    events = rows.select("order_id", "event_time", F.unix_micros("event_time").alias("at"),
-                         "status", tie.alias("tie"))
-    return (events.groupBy("order_id").applyInPandasWithState(
-        watch, ALERT, WAITING, "append", GroupStateTimeout.EventTimeTimeout)
-        .select("order_id", *[F.timestamp_micros(c).cast("timestamp_ntz").alias(c)
-                              for c in ("pending_since", "alert_at")]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        here = f"batch_id={batch_id}"
+        reached = read_batches(spark, times, "at long").where(F.col("batch_id") < batch_id) \
+            .agg(F.max("at")).first()[0] or 0
+        rows = batch.select("order_id", F.unix_micros("event_time").alias("at"),
+                            tie.alias("tie"), "status")
+        newest_row = rows.agg(F.max("at")).first()[0] or 0
+        now = max(reached, newest_row - lateness)
+        rows = rows.where(F.col("order_id").isNotNull() & (F.col("at") > reached))
+        earlier = [b for b in batch_ids(spark, waiting) if b < batch_id]
+        if earlier:
+            held = spark.read.parquet(os.path.join(waiting, f"batch_id={max(earlier)}"))
+            rows = rows.unionByName(held.select("order_id", F.inline("held")))
+        watched_orders(rows, wait, reached, now).write.mode("overwrite") \
+            .parquet(os.path.join(waiting, here))
+        found = spark.read.parquet(os.path.join(waiting, here)) \
+            .select("order_id", F.explode("found").alias("since"))
+        found.select("order_id", *[F.timestamp_micros(c).cast("timestamp_ntz").alias(name)
+                                   for name, c in (("pending_since", F.col("since")),
+                                                   ("alert_at", F.col("since") + wait))]) \
+            .write.mode("overwrite").parquet(os.path.join(work_dir, "out", here))
+        spark.range(1).select(F.lit(now).cast("long").alias("at")).write.mode("overwrite") \
+            .parquet(os.path.join(times, here))
+
+    return write
 
 
 def watch_pending_orders(spark: SparkSession, order_path: str, work_dir: str, max_days: int = 14,
                          lateness_hours: int = LATENESS_HOURS,
                          max_files_per_trigger: int | None = None) -> None:
-    """Log the alerts due since the last call; timers go on from the checkpoint."""
+    """Log the alerts due since the last call; waiting times go on from the checkpoint."""
     counted = F.col("order_id").isNotNull() & F.col("status").isin(ORDER_STATUSES)
-    rows = timed_stream(file_stream(spark, order_path, max_files_per_trigger).where(counted),
-                        os.path.join(work_dir, "clock"), lateness_hours)
-    log_results(pending_alerts(rows, max_days), "order_id", work_dir)
+    rows = with_clock(file_stream(spark, order_path, max_files_per_trigger).where(counted),
+                      os.path.join(work_dir, "clock"))
+    run_to_end(rows.writeStream.foreachBatch(
+        pending_alerts(spark, work_dir, max_days, lateness_hours)),
+        os.path.join(work_dir, "checkpoint"))
 
 
 def stream_pending_order_alerts(spark: SparkSession, tables_dir: str, max_days: int = 14,

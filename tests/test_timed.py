@@ -99,6 +99,24 @@ def test_pending_timers_survive_restarts(spark, base):
         ("slow", at(0), at(24)), ("slow", at(50), at(74))]
 
 
+def test_only_waiting_orders_are_kept(spark, base):
+    feed, work = os.path.join(base, "feed"), os.path.join(base, "work")
+    timed.write_clock(spark, os.path.join(work, "clock"))
+    never = [order(n % 50, f"never{n}", "delivered") for n in range(300)]
+    land(spark, [*never, order(0, "open"), order(30, "open"), order(5, "done"),
+                 order(6, "done", "shipped"), order(99, "new", "shipped")], ORDERS, feed)
+    timed.watch_pending_orders(spark, feed, work, max_days=1, lateness_hours=48)
+    kept = read_batches(spark, os.path.join(work, "waiting"))
+    assert {r.order_id: len(r.held) for r in kept.collect()} == {"open": 1, "new": 1}
+    # The period is already reported; another pending row doesn't start it again.
+    land(spark, [order(200, "open"), order(201, "new")], ORDERS, feed)
+    timed.watch_pending_orders(spark, feed, work, max_days=1, lateness_hours=48)
+    timed.write_clock(spark, os.path.join(work, "clock"), at(500))
+    timed.watch_pending_orders(spark, feed, work, max_days=1, lateness_hours=48)
+    assert sorted(tuple(r) for r in results(spark, base).collect()) == [
+        ("new", at(201), at(225)), ("open", at(0), at(24))]
+
+
 def test_overdue_periods():
     rows = [(0, "", "pending"), (3, "", "pending"), (9, "", "shipped"), (10, "", "pending")]
     assert timed.overdue(rows, None, False, 5, 12) == ([0], 10, False)
