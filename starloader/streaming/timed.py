@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloader.functions.parsing import ntz
 from starloader.plans.silver import ORDER_STATUSES
-from starloader.session import run_folder
+from starloader.session import materialize, run_folder
 from starloader.streaming.core import (batch_ids, batch_writer, file_stream, read_batches,
                                        run_to_end)
 
@@ -27,7 +27,6 @@ LATENESS_HOURS = 72
 # The second column is always null. Marks take their texts from it, as Spark would use
 # constants in one side of a join to filter the rows of the other.
 CLOCK = "clock_mark timestamp_ntz, nothing string"
-SALTS = 16
 
 
 def write_clock(spark: SparkSession, folder: str, at=None) -> None:
@@ -36,27 +35,25 @@ def write_clock(spark: SparkSession, folder: str, at=None) -> None:
     spark.createDataFrame(rows, CLOCK).coalesce(1).write.mode("append").parquet(folder)
 
 
-def with_clock(rows: DataFrame, clock: str, key: str | None = None) -> DataFrame:
+def with_clock(rows: DataFrame, clock: str) -> DataFrame:
     """A stream of rows with ``landed_at`` and the marks of ``clock``, with their event time.
 
-    A mark is a row of nulls but for its time, and for an empty ``key``.
+    A mark is a row of nulls but for its time.
     """
-    texts = [(F.coalesce("nothing", F.lit("")) if c == key else F.col("nothing")).alias(c)
-             for c, kind in rows.dtypes if kind == "string"]
+    texts = [F.col("nothing").alias(c) for c, kind in rows.dtypes if kind == "string"]
     marks = rows.sparkSession.readStream.schema(CLOCK).parquet(clock).select(
         F.col("clock_mark").alias("landed_at"), *texts)
     return (rows.unionByName(marks, allowMissingColumns=True)
             .withColumn("event_time", F.col("landed_at").cast("timestamp")))
 
 
-def timed_stream(rows: DataFrame, clock: str, lateness_hours: int,
-                 key: str | None = None) -> DataFrame:
+def timed_stream(rows: DataFrame, clock: str, lateness_hours: int) -> DataFrame:
     """The rows and marks of ``with_clock`` with a watermark.
 
     Filter ``rows`` beforehand and results in the sink: Spark moves a filter in between
     ahead of the watermark, which then misses the marks.
     """
-    return with_clock(rows, clock, key).withWatermark("event_time", f"{lateness_hours} hours")
+    return with_clock(rows, clock).withWatermark("event_time", f"{lateness_hours} hours")
 
 
 def log_results(results: DataFrame, key: str, work_dir: str) -> None:
@@ -125,37 +122,40 @@ def log_first_rows(spark: SparkSession, path: str, key: str, order: list[str], a
     """Log each key's first row by ``order`` once, as files of ``path`` arrive.
 
     If an earlier row than the logged one comes in a later batch, it is logged
-    too; readers take the least. The state is one row per key.
+    too; readers take the least. The log itself tells which keys are known, so
+    no executor holds them in memory.
     """
-    batch_time = F.current_timestamp()  # the same for all rows of a micro-batch
-    first = F.min(F.struct(*order, F.col("__batch"), *also)).alias("first")
-    firsts = (file_stream(spark, path, max_files_per_trigger).where(F.col(key).isNotNull())
-              .withColumn("__batch", batch_time).groupBy(key)
-              .agg(first, F.max("__batch").alias("touched")))
-    # The first row is news only if it came with the batch that touched its key last.
-    news = firsts.where("first.__batch = touched").select(
-        key, *[F.col(f"first.{c}").alias(c) for c in (*order, *also)])
-    run_to_end(news.writeStream.outputMode("update").foreachBatch(
-        batch_writer(os.path.join(work_dir, "out"))), os.path.join(work_dir, "checkpoint"))
+    log = os.path.join(work_dir, "out")
+    first = F.min(F.struct(*order, *also)).alias("first")
+
+    def news(batch: DataFrame, batch_id: int) -> DataFrame:
+        firsts = batch.groupBy(key).agg(first).select(key, "first.*")
+        if not any(b < batch_id for b in batch_ids(spark, log)):
+            return firsts
+        known = read_batches(spark, log).where(F.col("batch_id") < batch_id).alias("known")
+        as_early = (F.struct(*[F.col(f"known.{c}") for c in order])
+                    <= F.struct(*[F.col(f"new.{c}") for c in order]))
+        return firsts.alias("new").join(
+            known, (F.col(f"known.{key}") == F.col(f"new.{key}")) & as_early, "left_anti")
+
+    rows = file_stream(spark, path, max_files_per_trigger).where(F.col(key).isNotNull())
+    run_to_end(rows.select(key, *order, *also).writeStream.foreachBatch(batch_writer(log, news)),
+               os.path.join(work_dir, "checkpoint"))
 
 
 def release_orders(orders: DataFrame, arrivals: DataFrame, wait_days: int) -> DataFrame:
-    """Each order with its customer's arrival, or without once the wait is over.
+    """Each order with its customer's arrival, or without if none came within the wait.
 
-    ``orders`` and ``arrivals`` are streams with watermarks. Orders of one customer
-    are spread over ``SALTS`` groups, as a guest account can hold a third of them.
+    ``arrivals`` has a row per customer and is stored: a guest account can hold a third
+    of all orders, and adaptive execution splits such a group only if nothing is
+    computed between the shuffle and the join.
     """
-    left = orders.select("order_id", "customer_id", "source_file", "file_line",
-                         F.col("event_time").alias("ordered"),
-                         F.pmod(F.hash("order_id"), F.lit(SALTS)).alias("salt")).alias("o")
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    right = arrivals.select("customer_id", F.col("event_time").alias("arrived"), salts).alias("c")
-    in_time = F.expr(f"c.arrived <= o.ordered + INTERVAL {24 * wait_days} HOURS")
-    return (left.join(right, (F.col("o.customer_id") == F.col("c.customer_id"))
-                      & (F.col("o.salt") == F.col("c.salt")) & in_time, "left_outer")
-            .select("order_id", "o.customer_id", "source_file", "file_line",
-                    F.col("ordered").cast("timestamp_ntz").alias("ordered_at"),
-                    F.col("arrived").cast("timestamp_ntz").alias("customer_at")))
+    left = orders.alias("o")
+    right = arrivals.select("customer_id", F.col("landed_at").alias("customer_at")).alias("c")
+    in_time = F.expr(f"c.customer_at <= o.ordered_at + INTERVAL {24 * wait_days} HOURS")
+    return (left.join(right, (F.col("o.customer_id") == F.col("c.customer_id")) & in_time,
+                      "left_outer")
+            .select(*[f"o.{c}" for c in orders.columns], "customer_at"))
 
 
 def match_waiting_orders(spark: SparkSession, order_path: str, customer_path: str, work_dir: str,
@@ -171,13 +171,47 @@ def match_waiting_orders(spark: SparkSession, order_path: str, customer_path: st
 
 def release_logged_orders(spark: SparkSession, work_dir: str, wait_days: int,
                           lateness_hours: int = LATENESS_HOURS) -> None:
-    """Match the logged first deliveries with the logged arrivals, as far as event time is."""
-    orders, customers, clock = (os.path.join(work_dir, d) for d in ("orders", "customers", "clock"))
-    waiting = timed_stream(file_stream(spark, os.path.join(orders, "out")), clock, lateness_hours)
-    # The join drops arrivals without a key at once, so clock marks get one here.
-    arrivals = timed_stream(file_stream(spark, os.path.join(customers, "out")), clock,
-                            lateness_hours, key="customer_id")
-    log_results(release_orders(waiting, arrivals, wait_days), "order_id", work_dir)
+    """Match the logged first deliveries with the logged arrivals, as far as event time is.
+
+    An order is released as soon as its customer is known, and again if an earlier
+    arrival is logged later. Each batch keeps the orders whose wait isn't over; a
+    replayed batch starts from those of the batch before.
+    """
+    orders, customers = (os.path.join(work_dir, d, "out") for d in ("orders", "customers"))
+    clock, waiting = (os.path.join(work_dir, d) for d in ("clock", "waiting"))
+    columns = ["order_id", "customer_id", "source_file", "file_line"]
+    told, found = F.col("told"), F.col("customer_at")
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        here = f"batch_id={batch_id}"
+        # Event time is that of the feed which lags behind, unless a mark is later.
+        feeds = [newest(spark, path) for path in (orders, customers)]
+        times = [newest(spark, clock, "clock_mark"), None if None in feeds else min(feeds)]
+        reached = max((at for at in times if at is not None), default=None)
+        over = F.lit(False) if reached is None else (
+            F.expr(f"ordered_at + INTERVAL {24 * wait_days + lateness_hours} HOURS")
+            < ntz(reached))
+        rows = batch.where(F.col("order_id").isNotNull()).select(
+            *columns, F.col("landed_at").alias("ordered_at"),
+            F.lit(None).cast("timestamp_ntz").alias("told"))
+        earlier = [b for b in batch_ids(spark, waiting) if b < batch_id]
+        if earlier:
+            rows = rows.unionByName(
+                spark.read.parquet(os.path.join(waiting, f"batch_id={max(earlier)}")))
+        arrivals = materialize(read_batches(spark, customers).groupBy("customer_id").agg(
+            F.min("landed_at").alias("landed_at")))
+        release_orders(rows, arrivals, wait_days) \
+            .where(F.when(found.isNull(), over).otherwise(told.isNull() | (found < told))) \
+            .drop("told").write.mode("overwrite").parquet(os.path.join(work_dir, "out", here))
+        release_orders(rows.where(~over), arrivals, wait_days) \
+            .select(*columns, "ordered_at", found.alias("told")) \
+            .write.mode("overwrite").parquet(os.path.join(waiting, here))
+
+    # Arrivals only start a batch; it reads all of them from their log.
+    news = file_stream(spark, orders).select("landed_at", *columns).unionByName(
+        file_stream(spark, customers).select("landed_at"), allowMissingColumns=True)
+    run_to_end(with_clock(news, clock).writeStream.foreachBatch(release),
+               os.path.join(work_dir, "checkpoint"))
 
 
 def released_orders(releases: DataFrame, wait_days: int) -> DataFrame:

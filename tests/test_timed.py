@@ -82,6 +82,26 @@ def test_orders_wait_for_their_customer(spark, base):
         "none": (None, None, "orphan", at(58))}
 
 
+def test_only_orders_within_their_wait_are_kept(spark, base):
+    orders, customers, work = (os.path.join(base, d) for d in ("orders", "customers", "work"))
+    schema = "customer_id string, landed_at timestamp_ntz"
+    timed.write_clock(spark, os.path.join(work, "clock"))
+    land(spark, [order(0, "old", customer="z"), order(200, "new", customer="x"),
+                 order(200, "alone", customer="w")], ORDERS, orders)
+    land(spark, [("x", at(210))], schema, customers)
+    timed.match_waiting_orders(spark, orders, customers, work, wait_days=2)
+    kept = read_batches(spark, os.path.join(work, "waiting"))
+    assert {(r.order_id, r.told) for r in kept.collect()} == {("new", at(210)), ("alone", None)}
+    # An earlier arrival that comes in a later batch corrects the release.
+    land(spark, [("x", at(190)), ("x", at(220))], schema, customers)
+    timed.match_waiting_orders(spark, orders, customers, work, wait_days=2)
+    timed.write_clock(spark, os.path.join(work, "clock"), at(500))
+    timed.release_logged_orders(spark, work, wait_days=2)
+    got = timed.released_orders(results(spark, base), 2).collect()
+    assert {r.order_id: (r.outcome, r.released_at) for r in got} == {
+        "old": ("orphan", at(48)), "new": ("known", at(200)), "alone": ("orphan", at(248))}
+
+
 def test_pending_timers_survive_restarts(spark, base):
     feed, work = os.path.join(base, "feed"), os.path.join(base, "work")
     timed.write_clock(spark, os.path.join(work, "clock"))
