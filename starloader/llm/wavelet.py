@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -56,9 +57,10 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if n_bits <= 16 else np.uint32)
         zeros, planes = [], []
         for k in reversed(range(n_bits)):
-            ones = (ids >> k & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << k)) != 0
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            # Positions are found and followed faster than a mask is applied.
+            ids = np.concatenate([ids.take(np.flatnonzero(bits)) for bits in (~ones, ones)])
             zeros.append(int(len(ones) - np.count_nonzero(ones)))
         return cls.of(len(ids), zeros, np.concatenate(planes).tobytes())
 
@@ -76,8 +78,8 @@ class WaveletMatrix:
         for k, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             ones = np.unpackbits(plane, count=self.size).astype(bool)
             before = np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | ids.dtype.type(1 << k)
+            before[np.flatnonzero(~ones)] = ids[:zeros]
+            before[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << k)
             ids = before
         return ids
 
@@ -153,16 +155,16 @@ class WordTokenizer:
         # A comma or full stop after a letter is a token of its own, unless lower-casing
         # leaves an accent of its own behind the letter.
         marked = {w for w in words if w[-1:] in _MARKS and w[-2:-1].lower().isalpha()}
-        plain = ({w[:-1] for w in marked} | _MARKS | words - marked) - self._words.keys()
+        plain = ({w[:-1] for w in marked} | _MARKS | words - marked).difference(self._words)
         # Lower-cased ASCII letters are one piece as they are, ready for merging.
         simple = [w for w in plain if w.isascii() and w.isalpha() and w.islower()]
         others = [*plain.difference(simple)]
         merged = map(self.tokenizer.model.tokenize, simple)
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        known, dtype = self._words, self.dtype
-        known.update((w, np.array([t.id for t in x], dtype).tobytes())
+        known, code = self._words, self.dtype().dtype.char
+        known.update((w, array(code, [t.id for t in x]).tobytes())
                      for w, x in zip(simple, merged))
-        known.update((w, np.array(x.ids, dtype).tobytes()) for w, x in zip(others, encoded))
+        known.update((w, array(code, x.ids).tobytes()) for w, x in zip(others, encoded))
         known.update((w, known[w[:-1]] + known[w[-1]]) for w in marked)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -176,7 +178,9 @@ class WordTokenizer:
             try:
                 ids = b"".join(map(self._words.__getitem__, words))
             except KeyError:
-                self._encode_new({*chain.from_iterable(split[len(found):])} - self._words.keys())
+                # Unlike ``-`` with the keys, this doesn't go through all known words.
+                self._encode_new({*chain.from_iterable(split[len(found):])}
+                                 .difference(self._words))
                 ids = b"".join(map(self._words.__getitem__, words))
             found.append(np.frombuffer(ids, self.dtype))
         return found
