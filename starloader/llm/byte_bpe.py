@@ -31,9 +31,11 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # word between two such spaces is encoded with its leading space, on its own.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
 
-# A worker process remembers the ids of this many words, the first it meets, which
-# include the frequent ones, and as many results for prefixes and pairs at a time.
-_CACHED_WORDS = 600_000
+# A worker process remembers the ids of this many words that it met twice within a
+# short time, and of fewer that it met once, and this many results each for prefixes
+# and for pairs. It keeps them between tasks, so they have to be small.
+_CACHED_WORDS = 200_000
+_CACHED_NEW_WORDS = 100_000
 _CACHED_PARTS = 300_000
 _SHORT = 48
 
@@ -81,6 +83,8 @@ class PrefixEncoder:
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
         self._short: dict[bytes, bytes] = {}
         self._words: dict[str, tuple[int, ...]] = {}
+        self._new_words: dict[str, tuple[int, ...]] = {}
+        self._tokens = {token: token for token in self.halves}
         self._split = regex.compile(PIECES).findall
 
     def _may_follow(self, before: bytes, token: bytes) -> bool:
@@ -106,8 +110,9 @@ class PrefixEncoder:
         ``before(i)`` gives that token for the shorter prefix of i bytes.
         """
         for start in range(max(0, end - self.longest), end):
-            token = data[start:end]
-            if token in self.halves:
+            # The table's own object, so that what is remembered holds no copies.
+            token = self._tokens.get(data[start:end])
+            if token is not None:
                 if not start:
                     return token
                 pair = (before(start), token)
@@ -145,31 +150,41 @@ class PrefixEncoder:
                     return changed, table + lasts[at - shift:]
         return changed, table
 
-    def _prefixes(self, piece: bytes) -> dict[bytes, bytes]:
-        """Last tokens by prefix, shared between short pieces, with all of this one's."""
+    def _prefixes(self, piece: bytes) -> list[bytes]:
+        """The table of last tokens of a short piece; such pieces share known prefixes."""
+        short, pairs, token_of = self._short, self._pairs, self._tokens.get
         known = len(piece)
-        while known and piece[:known] not in self._short:
+        while known and piece[:known] not in short:
             known -= 1
+        lasts = [short[piece[:end]] for end in range(1, known + 1)]
+        # As last_token does, without a call for each prefix.
         for end in range(known + 1, len(piece) + 1):
-            self._short[piece[:end]] = self.last_token(piece, end,
-                                                       lambda i: self._short[piece[:i]])
-        return self._short
+            for start in range(max(0, end - self.longest), end):
+                token = token_of(piece[start:end])
+                if token is None:
+                    continue
+                if not start:
+                    break
+                pair = (lasts[start - 1], token)
+                apart = pairs.get(pair)
+                if apart is None:
+                    apart = pairs[pair] = self._may_follow(*pair)
+                if apart:
+                    break
+            else:
+                raise ValueError(f"the rank table lacks the byte {piece[end - 1:end]!r}")
+            lasts.append(token)
+            short[piece[:end]] = token
+        return lasts
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
         ids, end = [], len(piece)
-        if end <= _SHORT:
-            lasts = self._prefixes(piece)
-            while end:
-                token = lasts[piece[:end]]
-                ids.append(self.ranks[token])
-                end -= len(token)
-        else:
-            table = self.extend(piece, [])
-            while end:
-                ids.append(self.ranks[table[end - 1]])
-                end -= len(table[end - 1])
+        table = self._prefixes(piece) if end <= _SHORT else self.extend(piece, [])
+        while end:
+            ids.append(self.ranks[table[end - 1]])
+            end -= len(table[end - 1])
         return ids[::-1]
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
@@ -182,14 +197,21 @@ class PrefixEncoder:
         """
         if not word or word[0].isspace() or word[-1].isspace():
             return None
+        ids = self._new_words.pop(word, None)
+        if ids is not None:
+            kept = self._words if len(self._words) < _CACHED_WORDS else self._new_words
+            kept[word] = ids
+            return ids
         if word[-1] in ",." and word[-2:-1].isalpha():
             # Such a mark is a piece of its own, so only the word before it may be new.
             before = self._words.get(word[:-1]) or self._encode_word(word[:-1])
             ids = (*before, self.ranks[word[-1].encode()])
         else:
             ids = self._encode_chunk(" " + word)
-        if len(word) <= _SHORT and len(self._words) < _CACHED_WORDS:
-            self._words[word] = ids
+        if len(word) <= _SHORT:
+            if len(self._new_words) >= _CACHED_NEW_WORDS:
+                self._new_words.clear()
+            self._new_words[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:

@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 # task's memory follows the slice (or one longer text), not the Arrow batch.
 SLICE_CHARS = 4_000_000
 
+# Rows of an Arrow batch whose texts are Python strings at the same time.
+SLICE_ROWS = 1_000
+
 Scorer = Callable[[list], Sequence[Sequence]]
 
 
@@ -61,7 +64,8 @@ def with_text_columns(df: DataFrame, text: str, fields: T.StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = None
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE_ROWS) for whole in batches
+                      for at in range(0, whole.num_rows, SLICE_ROWS)):
             scorer = scorer or make_scorer()
             texts = batch.column(len(kept)).to_pylist()
             for start, end in slices(texts):

@@ -16,10 +16,12 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from starloader.llm import (attribution, byte_bpe, language, repetition, simhash, toxicity,
                             wavelet)
+from starloader.llm.texts import with_text_columns
 
 RANKS = byte_bpe.tokenizer_path("byte_bpe_multi_50k.tiktoken")
 WORDS = byte_bpe.tokenizer_path("word_bpe_49k.json")
@@ -233,3 +235,26 @@ def test_words_keep_their_ids_whatever_came_before():
     for text, ids in zip(texts, words.encode(texts)):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == coder.encode_ordinary(text)
+
+
+def test_encoder_does_not_keep_words_that_do_not_return(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CACHED_NEW_WORDS", 50, raising=False)
+    ranks = byte_bpe.read_ranks(RANKS)
+    coder = tiktoken.Encoding("ranks", pat_str=byte_bpe.PIECES, special_tokens={},
+                              mergeable_ranks=ranks)
+    encoder = byte_bpe.PrefixEncoder(ranks)
+    for i in range(0, 3000, 10):
+        text = "again and " + " ".join(f"once{j}é" for j in range(i, i + 10))
+        assert encoder.encode(text) == coder.encode_ordinary(text)
+    kept = [word for held in vars(encoder).values() if isinstance(held, dict)
+            for word in held if isinstance(word, str)]
+    assert "and" in kept and len(kept) < 60
+
+
+def test_scorers_get_a_bounded_number_of_texts(spark):
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").cast("string").alias("text"))
+    fields = T.StructType([T.StructField("at_once", T.LongType())])
+    found = with_text_columns(docs, "text", fields, lambda: lambda texts: [[len(texts)] * len(texts)])
+    row = found.agg(F.count("*").alias("rows"), F.max("at_once").alias("most"),
+                    F.countDistinct("text").alias("texts")).first()
+    assert (row.rows, row.texts) == (5000, 5000) and row.most <= 1000
